@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from .operators import cohort as cohort_ops
 from .operators import corrections, episodes, lines, matching, quality, regimens, reports
 from .operators import setting as setting_ops
-from .plans.pipeline import Run, extract_exposures as _extract, match_all_sources, run_pipeline
-from .plans.pipeline import require_valid_settings, setting_stage
+from .plans.pipeline import Run, run_pipeline
+
 from .settings import read_fix_rules
 from .sources import ingest
 from .sources.records import interval_records as _interval, point_records as _point
@@ -38,20 +38,35 @@ def _spec(run: Run, table: str):
     return next(s for s in run.sources if s.table_name == table)
 
 
+def _stages(run: Run, stop_after: str, containment: str = "substring") -> dict:
+    """Run the pipeline up to ``stop_after``, saving each stage, and return the saved stages.
+
+    Reports read the saved tables, so every stage is computed once and the
+    lineage of a report starts at a saved table.
+    """
+    spark = run.treatments.sparkSession
+    return run_pipeline(run, _store(spark), stop_after=stop_after, containment=containment)
+
+
 def _in_cohort(run: Run) -> DataFrame:
-    return cohort_ops.restrict_to_cohort(_extract(run), run.valid_cohort())
+    st = _stages(run, "exposures")
+    return cohort_ops.restrict_to_cohort(st["exposures"], st["cohort"])
 
 
 def _episodes(run: Run) -> DataFrame:
-    return episodes.build_episodes(_in_cohort(run))
+    return _stages(run, "episodes")["episodes"]
 
 
 def _regimens(run: Run) -> DataFrame:
-    return regimens.build_regimens(_episodes(run))
+    return _stages(run, "regimens")["regimens"]
 
 
 def _lines(run: Run, containment: str = "substring") -> DataFrame:
-    return lines.build_lines(_regimens(run), run.valid_cohort(), containment)
+    return _stages(run, "lines", containment)["lines"]
+
+
+def _setting(run: Run) -> DataFrame:
+    return _stages(run, "setting")["setting"]
 
 
 def _spans(run: Run) -> DataFrame:
@@ -131,12 +146,7 @@ def match_by_description(spark, folder):
 
 def extract_exposures(spark, folder):
     """The exposures stage, saved with the report of records ending before they start."""
-    run = _run(spark, folder)
-    require_valid_settings(run)
-    store, run_id = _store(spark), new_run_id()
-    matches = match_all_sources(run)
-    store.write(matching.rejected_from_matches(matches), "rejected_records", run_id)
-    return store.write(matching.exposures_from_matches(matches), "exposures", run_id)
+    return _stages(_run(spark, folder), "exposures")["exposures"]
 
 
 # Cohort ----------------------------------------------------------------------
@@ -205,11 +215,7 @@ def dedupe_episodes(spark, folder):
 
 def build_episodes(spark, folder):
     """The episodes stage, saved after validating settings and cohort."""
-    run = _run(spark, folder)
-    require_valid_settings(run)
-    store, run_id = _store(spark), new_run_id()
-    store.write(cohort_ops.validate_cohort(run.cohort_rows()), "quarantined_patients", run_id)
-    return store.write(_episodes(run), "episodes", run_id)
+    return _episodes(_run(spark, folder))
 
 
 def build_episodes_running_max(spark, folder):
@@ -249,9 +255,7 @@ def filter_short_regimens(spark, folder):
 
 def build_regimens(spark, folder):
     """The regimens stage, saved."""
-    run = _run(spark, folder)
-    require_valid_settings(run)
-    return _store(spark).write(_regimens(run), "regimens", new_run_id())
+    return _regimens(_run(spark, folder))
 
 
 # Lines -----------------------------------------------------------------------
@@ -274,9 +278,7 @@ def summarize_lines(spark, folder):
 
 def build_lines(spark, folder):
     """The lines stage, saved."""
-    run = _run(spark, folder)
-    require_valid_settings(run)
-    return _store(spark).write(_lines(run), "lines", new_run_id())
+    return _lines(_run(spark, folder))
 
 
 def build_lines_set_containment(spark, folder):
@@ -289,23 +291,22 @@ def build_lines_set_containment(spark, folder):
 def sequence_lines(spark, folder):
     """Derived lines with setting anchor and position in history."""
     run = _run(spark, folder)
-    seq = setting_ops.sequence_lines(_lines(run), run.valid_cohort())
+    st = _stages(run, "lines")
+    seq = setting_ops.sequence_lines(st["lines"], st["cohort"])
     return seq.select("patient_id", "line_of_therapy", "line_name", "line_start", "line_end",
                       "setting_index", "seq_n")
 
 
 def classify_setting(spark, folder):
     """The setting stage, saved."""
-    run = _run(spark, folder)
-    require_valid_settings(run)
-    labelled = setting_stage(_lines(run), run, run.valid_cohort())
-    return _store(spark).write(labelled, "setting", new_run_id())
+    return _setting(_run(spark, folder))
 
 
 def classify_setting_by_setting_anchor(spark, folder):
     """Setting labels with the neo-adjuvant test against the setting anchor."""
     run = _run(spark, folder)
-    return setting_ops.classify_setting(_lines(run), run.valid_cohort(),
+    st = _stages(run, "lines")
+    return setting_ops.classify_setting(st["lines"], st["cohort"],
                                         run.cohort.before_days, run.cohort.after_days,
                                         anchor="setting_index")
 
@@ -412,9 +413,7 @@ def correct_derived_lines(spark, folder):
     from .columns import CORRECTED_COLUMNS
     run = _run(spark, folder)
     rules = _fix_rules(spark, folder)
-    require_valid_settings(run)
-    labelled = setting_stage(_lines(run), run, run.valid_cohort())
-    fixed = corrections.apply_fixes(labelled, rules, tiebreak="line_start")
+    fixed = corrections.apply_fixes(_setting(run), rules, tiebreak="line_start")
     return _store(spark).write(fixed.select(*CORRECTED_COLUMNS), "setting_corrected",
                                new_run_id())
 
@@ -510,7 +509,7 @@ def drug_exposure_summary(spark, folder):
 def setting_distribution(spark, folder):
     """Lines per setting and line number."""
     run = _run(spark, folder)
-    return reports.setting_distribution(setting_stage(_lines(run), run, run.valid_cohort()))
+    return reports.setting_distribution(_setting(run))
 
 
 def patient_line_history(spark, folder):
@@ -567,7 +566,7 @@ def gap_distribution(spark, folder):
 def cohort_attrition(spark, folder):
     """Rows and patients at each stage of a saved run."""
     run = _run(spark, folder)
-    stages = run_pipeline(run, _store(spark))
+    stages = _stages(run, "setting")
     records = [run.records(s, distinct=not s.free_text) for s in run.sources]
     counted = [
         ("records", reduce(DataFrame.unionByName, records)),

@@ -107,7 +107,7 @@ def match_by_code(records: DataFrame, rules: DataFrame) -> DataFrame:
     """
     rule_cols = ["upd_name", "grace_period", "category", "sub_category"]
     literal = (rules.where(~is_code_pattern(F.col("code")))
-               .select(F.col("code").alias("value"), *rule_cols).distinct())
+               .select(F.col("code").alias("value"), *rule_cols))
     by_literal = records.join(broadcast_bounded(literal), "value")
     parts = [_exposure_rows(by_literal)]
 

@@ -22,8 +22,8 @@ from ..operators.episodes import build_episodes
 from ..operators.lines import build_lines
 from ..operators.regimens import build_regimens
 from ..operators.setting import classify_setting, default_setting
-from ..settings import (CohortConfig, SettingsError, SourceSpec, read_cohort_config,
-                        read_sources)
+from ..settings import (CohortConfig, SettingsError, SourceSpec, collect_bounded,
+                        read_cohort_config, read_sources)
 from ..sources.records import source_records
 from ..sources.stages import StageStore, new_run_id
 
@@ -31,6 +31,12 @@ SETTINGS_TABLES = ("treatments", "drug_codes", "source_catalog", "cohort_setting
 STAGES = ("exposures", "episodes", "regimens", "lines", "setting")
 
 
+def local_copy(df: DataFrame) -> DataFrame:
+    """A bounded settings table (or table derived from settings) as a local relation."""
+    rows = collect_bounded(df, "settings table")
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
 @dataclass
 class Run:
     """Tables and settings of one run."""
@@ -42,15 +48,26 @@ class Run:
     sources: list[SourceSpec]
     cohort: CohortConfig
 
+    _rules: DataFrame | None = None
+
     @classmethod
     def from_tables(cls, tables) -> "Run":
-        catalog = tables.table("source_catalog")
-        return cls(tables, tables.table("treatments"), tables.table("drug_codes"),
-                   catalog, read_sources(catalog),
+        """Read the settings tables once, as small local tables.
+
+        Settings are bounded (see :func:`collect_bounded`), so every plan
+        that joins them sees an in-memory relation that Spark broadcasts.
+        """
+        treatments, codes, catalog = (local_copy(tables.table(n))
+                                      for n in ("treatments", "drug_codes", "source_catalog"))
+        return cls(tables, treatments, codes, catalog, read_sources(catalog),
                    read_cohort_config(tables.table("cohort_settings")))
 
     def rules(self) -> DataFrame:
-        return matching.match_rules(self.treatments, self.drug_codes, self.source_catalog)
+        """The match rules, computed once per run and held as a local table."""
+        if self._rules is None:
+            self._rules = local_copy(matching.match_rules(
+                self.treatments, self.drug_codes, self.source_catalog))
+        return self._rules
 
     def source_table(self, spec: SourceSpec) -> DataFrame:
         return self.tables.table(spec.table_name, spec.database)
@@ -110,8 +127,9 @@ def setting_stage(lines: DataFrame, run: Run, valid: DataFrame,
 
 def run_pipeline(run: Run, store: StageStore | None = None, run_id: str | None = None,
                  start_at: str = "sources", saved: DataFrame | None = None,
-                 containment: str = "substring") -> dict[str, DataFrame]:
-    """Run the stages from ``start_at`` to the setting stage.
+                 containment: str = "substring",
+                 stop_after: str = "setting") -> dict[str, DataFrame]:
+    """Run the stages from ``start_at`` to ``stop_after`` (the setting stage by default).
 
     ``start_at`` is ``sources`` or the name of a saved stage given as
     ``saved`` (``exposures``, ``episodes``, ``regimens`` or ``lines``), whose
@@ -152,12 +170,14 @@ def run_pipeline(run: Run, store: StageStore | None = None, run_id: str | None =
                            .drop("end_before_start"), "exposures")
         else:
             current = save(matching.exposures_from_matches(matches), "exposures")
-    if begin < 2:
+    end = order.index(stop_after)
+    if begin < 2 <= end:
         current = save(build_episodes(cohort_ops.restrict_to_cohort(current, valid)),
                        "episodes")
-    if begin < 3:
+    if begin < 3 <= end:
         current = save(build_regimens(current), "regimens")
-    if begin < 4:
+    if begin < 4 <= end:
         current = save(build_lines(current, valid, containment), "lines")
-    save(setting_stage(current, run, valid), "setting")
+    if end == 5:
+        save(setting_stage(current, run, valid), "setting")
     return out
