@@ -49,6 +49,7 @@ class Run:
     cohort: CohortConfig
 
     _rules: DataFrame | None = None
+    _settings_checked: bool = False
 
     @classmethod
     def from_tables(cls, tables) -> "Run":
@@ -109,12 +110,15 @@ def extract_exposures(run: Run, records: dict[str, DataFrame] | None = None) ->
 def require_valid_settings(run: Run, fix_rules: DataFrame | None = None) -> None:
     """Raise when the settings hold a problem that makes results wrong."""
     from ..operators.quality import FATAL_PROBLEMS, validate_settings
+    if run._settings_checked and fix_rules is None:
+        return
     problems = validate_settings(run.treatments, run.drug_codes, run.source_catalog,
                                  fix_rules, run.tables.table("cohort_settings"))
     fatal = problems.where(F.col("kind").isin(*FATAL_PROBLEMS)).limit(50).collect()
     if fatal:
         listed = "; ".join(f"{r['table_name']}: {r['kind']} {r['value']}" for r in fatal)
         raise SettingsError(f"settings problems: {listed}")
+    run._settings_checked = True
 
 
 def setting_stage(lines: DataFrame, run: Run, valid: DataFrame,
@@ -181,3 +185,17 @@ def run_pipeline(run: Run, store: StageStore | None = None, run_id: str | None =
     if end == 5:
         save(setting_stage(current, run, valid), "setting")
     return out
+
+
+def resume_pipeline(run: Run, store: StageStore, from_stage: str,
+                    saved_run_id: str | None = None, run_id: str | None = None,
+                    containment: str = "substring") -> dict[str, DataFrame]:
+    """Finish a stopped run from its saved ``from_stage`` table.
+
+    The saved table (run ``saved_run_id``, else the latest saved run) is
+    checked against the stage schema; later stages are computed from it
+    alone, without reading the record tables, and saved as run ``run_id``.
+    """
+    saved = store.read(from_stage, saved_run_id)
+    return run_pipeline(run, store, run_id, start_at=from_stage, saved=saved,
+                        containment=containment)

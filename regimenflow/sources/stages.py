@@ -56,15 +56,16 @@ class StageStore:
                   .write.mode("append")
                   .partitionBy(RUN_COLUMN, *(partition_by or [])))
         writer.parquet(self.path(stage))
-        return self.read(stage, run_id)
+        return self.read(stage, run_id, df.schema)
 
-    def read(self, stage: str, run_id: str | None = None) -> DataFrame:
+    def read(self, stage: str, run_id: str | None = None, schema=None) -> DataFrame:
         """Rows of one run of ``stage``: the given run, else the latest."""
         if run_id is None:
             run_id = self.latest_run(stage)
             if run_id is None:
                 raise FileNotFoundError(f"no saved run of stage {stage}")
-        return self.spark.read.parquet(f"{self.path(stage)}/{RUN_COLUMN}={run_id}")
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(f"{self.path(stage)}/{RUN_COLUMN}={run_id}")
 
     def latest_run(self, stage: str) -> str | None:
         try:
