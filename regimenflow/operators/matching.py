@@ -130,14 +130,28 @@ def match_by_description(records: DataFrame, rules: DataFrame) -> DataFrame:
     """Free-text records that contain a drug name, ignoring case.
 
     Other characters must be equal, so a no-break space does not match a
-    space. A text naming two drugs matches both. The rule table holds one
-    row per drug and is broadcast; the result is not de-duplicated.
+    space. A text naming two drugs matches both. The drug names are a
+    bounded settings list: each becomes one ``contains`` test in the
+    projection (no join), and a record collects the drugs it names. The
+    lower-cased needles are computed by Spark, so case folding is the same
+    as for the text. The result is not de-duplicated.
     """
-    names = rules.select(
-        F.lower(F.upper("upd_name")).alias("needle"), "upd_name", "grace_period",
-        "category", "sub_category").distinct()
-    matched = records.join(broadcast_bounded(names),
-                           F.lower(records["value"]).contains(F.col("needle")))
+    rule_cols = ["upd_name", "grace_period", "category", "sub_category"]
+    names = collect_bounded(
+        rules.select(F.lower(F.upper("upd_name")).alias("needle"), *rule_cols).distinct(),
+        "drug names", MAX_PATTERN_CODES)
+    if not names:
+        return _exposure_rows(records.where(F.lit(False)).select(
+            "*", *[F.lit(None).cast("int" if c == "grace_period" else "string").alias(c)
+                   for c in rule_cols]))
+    text = F.lower(F.col("value"))
+    hits = F.array_compact(F.array(*[
+        F.when(text.contains(F.lit(r["needle"])),
+               F.struct(*[F.lit(r[c]).cast("int" if c == "grace_period" else "string").alias(c)
+                          for c in rule_cols]))
+        for r in sorted(names, key=lambda r: tuple(str(x) for x in r))]))
+    matched = (records.select("*", F.explode(hits).alias("rule"))
+               .select("*", "rule.*").drop("rule"))
     return _exposure_rows(matched)
 
 
