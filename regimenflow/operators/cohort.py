@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..columns import EXPOSURE_COLUMNS, PATIENT
+from ..columns import PATIENT
 from ..settings import CohortConfig
 
 
@@ -66,10 +66,11 @@ def restrict_to_cohort(exposures: DataFrame, cohort: DataFrame) -> DataFrame:
     """Exposures of cohort patients starting on or after the treatment index.
 
     Earlier records are dropped, not clipped; patients with a null index
-    lose all records.
+    lose all records. The exposure columns are kept as given, so distinct
+    drug intervals may be passed instead of full exposure rows.
     """
     index = cohort.select(PATIENT, "treatment_index").where(
         F.col("treatment_index").isNotNull())
     return (exposures.join(index, PATIENT)
             .where(F.col("startdate") >= F.col("treatment_index"))
-            .select(*EXPOSURE_COLUMNS))
+            .select(*exposures.columns))
