@@ -8,10 +8,9 @@ the drug's grace period and categories.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..columns import EXPOSURE_COLUMNS, PATIENT
 from ..functions.joins import broadcast_bounded
@@ -28,6 +27,14 @@ FREE_TEXT = "DESCRIPTION"
 # Text written for a missing category or sub-category.
 MISSING_CATEGORY = "NA"
 
+# Attributes a match adds to a record.
+_RULE_TYPE = T.StructType([
+    T.StructField("upd_name", T.StringType()),
+    T.StructField("grace_period", T.IntegerType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("sub_category", T.StringType()),
+])
+
 # Pattern codes are compiled into the plan; refuse more than this many.
 MAX_PATTERN_CODES = 5_000
 
@@ -97,33 +104,47 @@ def _exposure_rows(matched: DataFrame) -> DataFrame:
         "enddate", "grace_period", "category", "sub_category")
 
 
+def _rule_struct(values: dict | None = None):
+    """The drug attributes a match adds, as a struct (from columns or literal values)."""
+    fields = []
+    for c in ("upd_name", "grace_period", "category", "sub_category"):
+        t = "int" if c == "grace_period" else "string"
+        v = F.col(c) if values is None else F.lit(values[c])
+        fields.append(v.cast(t).alias(c))
+    return F.struct(*fields)
+
+
 def match_by_code(records: DataFrame, rules: DataFrame) -> DataFrame:
     """Records whose value equals a drug code, as exposure rows.
 
-    Literal codes go through a hash join on the value. Pattern codes are
-    few; each is compiled once into the plan as an anchored regex, and a
-    record collects the rules it matches. One record may match several
-    drugs. The result is not de-duplicated.
+    The records are read once. Literal codes, grouped to one row per code,
+    meet the records in a left hash join (broadcast after a size check).
+    Pattern codes are few; each is compiled once into the projection as an
+    anchored regex. A record collects the rules of its literal code and of
+    every pattern it matches, and is exploded into one row per rule, so one
+    record may match several drugs and unmatched records vanish. The result
+    is not de-duplicated.
     """
-    rule_cols = ["upd_name", "grace_period", "category", "sub_category"]
     literal = (rules.where(~is_code_pattern(F.col("code")))
-               .select(F.col("code").alias("value"), *rule_cols))
-    by_literal = records.join(broadcast_bounded(literal), "value")
-    parts = [_exposure_rows(by_literal)]
+               .select(F.col("code").alias("_code"), _rule_struct().alias("_rule")).distinct()
+               .groupBy("_code").agg(F.collect_list("_rule").alias("_literal_rules")))
+    joined = records.join(broadcast_bounded(literal), records["value"] == F.col("_code"), "left")
+    empty = F.array().cast(T.ArrayType(_RULE_TYPE))
+    hits = F.coalesce(F.col("_literal_rules"), empty)
 
     pattern_rows = collect_bounded(
         rules.where(is_code_pattern(F.col("code")))
-        .select(code_regex(F.col("code")).alias("regex"), *rule_cols).distinct(),
+        .select(code_regex(F.col("code")).alias("regex"), "upd_name", "grace_period",
+                "category", "sub_category").distinct(),
         "pattern codes", MAX_PATTERN_CODES)
     if pattern_rows:
-        hits = F.array_compact(F.array(*[
-            F.when(F.col("value").rlike(r["regex"]),
-                   F.struct(*[F.lit(r[c]).cast("int" if c == "grace_period" else "string").alias(c) for c in rule_cols]))
+        by_pattern = F.array_compact(F.array(*[
+            F.when(F.col("value").rlike(r["regex"]), _rule_struct(r.asDict()))
             for r in sorted(pattern_rows, key=lambda r: tuple(str(x) for x in r))]))
-        by_pattern = (records.select("*", F.explode(hits).alias("rule"))
-                      .select("*", "rule.*").drop("rule"))
-        parts.append(_exposure_rows(by_pattern))
-    return reduce(DataFrame.unionByName, parts)
+        hits = F.concat(hits, by_pattern)
+    matched = (joined.select(*records.columns, F.explode(hits).alias("rule"))
+               .select(*records.columns, "rule.*"))
+    return _exposure_rows(matched)
 
 
 def match_by_description(records: DataFrame, rules: DataFrame) -> DataFrame:
@@ -146,12 +167,10 @@ def match_by_description(records: DataFrame, rules: DataFrame) -> DataFrame:
                    for c in rule_cols]))
     text = F.lower(F.col("value"))
     hits = F.array_compact(F.array(*[
-        F.when(text.contains(F.lit(r["needle"])),
-               F.struct(*[F.lit(r[c]).cast("int" if c == "grace_period" else "string").alias(c)
-                          for c in rule_cols]))
+        F.when(text.contains(F.lit(r["needle"])), _rule_struct(r.asDict()))
         for r in sorted(names, key=lambda r: tuple(str(x) for x in r))]))
-    matched = (records.select("*", F.explode(hits).alias("rule"))
-               .select("*", "rule.*").drop("rule"))
+    matched = (records.select(*records.columns, F.explode(hits).alias("rule"))
+               .select(*records.columns, "rule.*"))
     return _exposure_rows(matched)
 
 
