@@ -108,9 +108,15 @@ def record_quality_report(records: dict, specs: dict, patients: DataFrame,
         parts.append(_beyond_first(df, name, "repeated_id", [df.columns[0]]))
         parts.append(_count(df, name, "value_with_space",
                             F.coalesce(value.rlike(edge_space), F.lit(False))))
-        ids = df.select(F.expr(spec.id_col).cast("bigint").alias("_pid"))
-        parts.append(_count(ids.join(cohort_ids, "_pid", "left_anti"), name,
-                            "patient_not_in_cohort"))
+        # Rows per patient first (combined map-side), so a patient holding a
+        # large share of the rows reaches the cohort join as one row.
+        per_patient = df.groupBy(F.expr(spec.id_col).cast("bigint").alias("_pid")).agg(
+            F.count(F.lit(1)).alias("_n"))
+        outside = per_patient.join(cohort_ids, "_pid", "left_anti")
+        parts.append(outside.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long")
+                                 .alias("n_rows")).select(
+            F.lit(name).alias("table_name"), F.lit("patient_not_in_cohort").alias("problem"),
+            "n_rows"))
     parts.append(_beyond_first(patients, "patients", "exact_repeat", patients.columns))
     parts.append(_beyond_first(patients, "patients", "repeated_id", [patients.columns[0]]))
     parts.append(_count(cohort_rows, "patients", "null_treatment_index",

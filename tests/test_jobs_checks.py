@@ -189,7 +189,9 @@ def test_approx_quartiles_within_one_percent_of_rank(spark, folder):
 
 # Ingest and quality ---------------------------------------------------------------
 
-def test_ingest_patients_equals_model(spark, folder):
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_ingest_patients_equals_model(spark, data_dir, tables):
+    folder = os.path.join(data_dir, tables)
     p = _table(folder, "patients")
     p["treatment_index"] = p["treatment_index"].astype(object)
     p["setting_index"] = p["setting_index"].astype(object)
@@ -209,7 +211,9 @@ def test_ingest_patients_equals_model(spark, folder):
         assert _none(g["sex"]) == _none(row["sex"])
 
 
-def test_record_quality_report_equals_model(spark, folder):
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_record_quality_report_equals_model(spark, data_dir, tables):
+    folder = os.path.join(data_dir, tables)
     patients = _table(folder, "patients")
     cohort = set(patients["patient_id"])
     specs = {"rx_fills": ("fill_id", "ndc_code", "fill_date", "end_date"),
