@@ -1,23 +1,10 @@
-"""Join helpers: size-checked broadcast and a binned range join."""
+"""Join helpers: time bins that turn range joins into equi-joins."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Row bound under which a settings-derived table is broadcast.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The row count is checked with a bounded scan. A larger table is returned
-    unhinted, so the planner falls back to a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def day_bin(day: Column, width: int) -> Column:
     """Bin number of a date: days since 1970-01-01 divided by ``width``."""

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..columns import EXPOSURE_COLUMNS, PATIENT
-from ..functions.joins import broadcast_bounded
 from ..functions.patterns import code_regex, is_code_pattern
-from ..settings import NOT_SUPPLIED, SourceSpec, collect_bounded
+from ..settings import NOT_SUPPLIED, SettingsError, SourceSpec, collect_bounded
 
 # Grace period as a multiple of days supply, per treatment class
 # (class names are matched exactly and case-sensitively).
@@ -114,33 +113,51 @@ def _rule_struct(values: dict | None = None):
     return F.struct(*fields)
 
 
+def _rule_key(r) -> tuple:
+    return tuple("" if v is None else str(v) for v in r)
+
+
 def match_by_code(records: DataFrame, rules: DataFrame) -> DataFrame:
     """Records whose value equals a drug code, as exposure rows.
 
-    The records are read once. Literal codes, grouped to one row per code,
-    meet the records in a left hash join (broadcast after a size check).
-    Pattern codes are few; each is compiled once into the projection as an
-    anchored regex. A record collects the rules of its literal code and of
+    The records are read once. The rules are a bounded settings table,
+    collected once (a local table is read without a Spark job). Literal
+    codes, grouped to one row per code, meet the records in a left hash
+    join whose build side is broadcast: its size is bounded by the settings
+    row limit. Pattern codes are compiled once into the projection as
+    anchored regexes. A record collects the rules of its literal code and of
     every pattern it matches, and is exploded into one row per rule, so one
     record may match several drugs and unmatched records vanish. The result
     is not de-duplicated.
     """
-    literal = (rules.where(~is_code_pattern(F.col("code")))
-               .select(F.col("code").alias("_code"), _rule_struct().alias("_rule")).distinct()
-               .groupBy("_code").agg(F.collect_list("_rule").alias("_literal_rules")))
-    joined = records.join(broadcast_bounded(literal), records["value"] == F.col("_code"), "left")
-    empty = F.array().cast(T.ArrayType(_RULE_TYPE))
-    hits = F.coalesce(F.col("_literal_rules"), empty)
-
-    pattern_rows = collect_bounded(
-        rules.where(is_code_pattern(F.col("code")))
-        .select(code_regex(F.col("code")).alias("regex"), "upd_name", "grace_period",
-                "category", "sub_category").distinct(),
-        "pattern codes", MAX_PATTERN_CODES)
-    if pattern_rows:
+    spark = records.sparkSession
+    code = F.col("code")
+    rows = collect_bounded(
+        rules.select("code", is_code_pattern(code).alias("_is_pattern"),
+                     F.when(is_code_pattern(code), code_regex(code)).alias("_regex"),
+                     *_RULE_TYPE.fieldNames()),
+        "code rules")
+    literal: dict[str, set] = {}
+    patterns: set = set()
+    for r in rows:
+        rule = tuple(r[c] for c in _RULE_TYPE.fieldNames())
+        if r["_is_pattern"]:
+            patterns.add((r["_regex"], rule))
+        else:
+            literal.setdefault(r["code"], set()).add(rule)
+    literal_schema = T.StructType([T.StructField("_code", T.StringType()),
+                                   T.StructField("_literal_rules", T.ArrayType(_RULE_TYPE))])
+    literal_table = spark.createDataFrame(
+        [(c, sorted(rs, key=_rule_key)) for c, rs in sorted(literal.items())], literal_schema)
+    joined = records.join(F.broadcast(literal_table), records["value"] == F.col("_code"), "left")
+    hits = F.coalesce(F.col("_literal_rules"), F.array().cast(T.ArrayType(_RULE_TYPE)))
+    if len(patterns) > MAX_PATTERN_CODES:
+        raise SettingsError(f"more than {MAX_PATTERN_CODES} pattern codes")
+    if patterns:
+        names = _RULE_TYPE.fieldNames()
         by_pattern = F.array_compact(F.array(*[
-            F.when(F.col("value").rlike(r["regex"]), _rule_struct(r.asDict()))
-            for r in sorted(pattern_rows, key=lambda r: tuple(str(x) for x in r))]))
+            F.when(F.col("value").rlike(regex), _rule_struct(dict(zip(names, rule))))
+            for regex, rule in sorted(patterns, key=lambda p: (p[0], _rule_key(p[1])))]))
         hits = F.concat(hits, by_pattern)
     matched = (joined.select(*records.columns, F.explode(hits).alias("rule"))
                .select(*records.columns, "rule.*"))
@@ -157,18 +174,21 @@ def match_by_description(records: DataFrame, rules: DataFrame) -> DataFrame:
     lower-cased needles are computed by Spark, so case folding is the same
     as for the text. The result is not de-duplicated.
     """
-    rule_cols = ["upd_name", "grace_period", "category", "sub_category"]
-    names = collect_bounded(
-        rules.select(F.lower(F.upper("upd_name")).alias("needle"), *rule_cols).distinct(),
-        "drug names", MAX_PATTERN_CODES)
-    if not names:
+    names = _RULE_TYPE.fieldNames()
+    rows = collect_bounded(
+        rules.select(F.lower(F.upper("upd_name")).alias("needle"), *names), "drug names")
+    needles = sorted({(r["needle"], tuple(r[c] for c in names)) for r in rows},
+                     key=lambda p: (p[0], _rule_key(p[1])))
+    if len(needles) > MAX_PATTERN_CODES:
+        raise SettingsError(f"more than {MAX_PATTERN_CODES} drug names")
+    if not needles:
         return _exposure_rows(records.where(F.lit(False)).select(
-            "*", *[F.lit(None).cast("int" if c == "grace_period" else "string").alias(c)
-                   for c in rule_cols]))
+            *records.columns, *[F.lit(None).cast(f.dataType).alias(f.name)
+                                for f in _RULE_TYPE.fields]))
     text = F.lower(F.col("value"))
     hits = F.array_compact(F.array(*[
-        F.when(text.contains(F.lit(r["needle"])), _rule_struct(r.asDict()))
-        for r in sorted(names, key=lambda r: tuple(str(x) for x in r))]))
+        F.when(text.contains(F.lit(needle)), _rule_struct(dict(zip(names, rule))))
+        for needle, rule in needles]))
     matched = (records.select(*records.columns, F.explode(hits).alias("rule"))
                .select(*records.columns, "rule.*"))
     return _exposure_rows(matched)
