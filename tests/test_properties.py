@@ -94,3 +94,18 @@ def test_record_scans_read_only_needed_columns(stages):
     assert schemas, "no scan of rx_fills"
     for line in schemas:
         assert "quantity" not in line and "source_file" not in line
+
+
+def test_repeated_records_of_a_hot_patient_change_nothing(stages):
+    exposures, valid = stages["exposures"], stages["valid"]
+    busiest = (exposures.groupBy("patient_id").count()
+               .orderBy(F.desc("count"), "patient_id").first()["patient_id"])
+    copies = (exposures.where(F.col("patient_id") == busiest)
+              .select("*", F.explode(F.array_repeat(F.lit(1), 25)).alias("_copy"))
+              .drop("_copy"))
+
+    def lines_of(df):
+        eps = build_episodes(cohort_ops.restrict_to_cohort(df, valid))
+        return sorted(tuple(r) for r in build_lines(build_regimens(eps), valid).collect())
+
+    assert lines_of(exposures.unionByName(copies)) == lines_of(exposures)
