@@ -109,3 +109,28 @@ def test_repeated_records_of_a_hot_patient_change_nothing(stages):
         return sorted(tuple(r) for r in build_lines(build_regimens(eps), valid).collect())
 
     assert lines_of(exposures.unionByName(copies)) == lines_of(exposures)
+
+
+class _BadClass:
+    """The tables of a folder, with one treatment given a made-up class."""
+
+    def __init__(self, base):
+        self.base = base
+
+    def table(self, name, database=None):
+        df = self.base.table(name, database)
+        if name == "treatments":
+            first = df.orderBy("upd_name").first()["upd_name"]
+            df = df.withColumn("class", F.when(F.col("upd_name") == first, F.lit("Unknown"))
+                               .otherwise(F.col("class")))
+        return df
+
+
+def test_settings_error_stops_the_run_before_any_write(spark, data_dir, tmp_path):
+    from regimenflow.settings import SettingsError
+    from regimenflow.sources.stages import StageStore
+    run = Run.from_tables(_BadClass(ParquetFolder(spark, os.path.join(data_dir, "sf0.001"))))
+    root = tmp_path / "stages"
+    with pytest.raises(SettingsError):
+        run_pipeline(run, StageStore(spark, str(root)))
+    assert not root.exists()
