@@ -3,8 +3,10 @@
 Episode starts and ends cut each patient's timeline into half-open
 segments; the drugs active in a segment form its regimen, and regimens
 shorter than a minimum length are dropped without touching their
-neighbours. Everything is keyed on the patient, so after one repartition
-of the episodes by patient no further shuffle is needed.
+neighbours. The change points are laid out by patient once for the
+timeline window; the segment join is hashed on (patient, time bin), and the
+per-segment steps group by keys that include the bin, so they reuse the
+join's layout and a busy patient spreads over many bins.
 """
 
 from __future__ import annotations
@@ -45,6 +47,8 @@ def _segment_episode_pairs(segments: DataFrame, episodes: DataFrame) -> DataFram
     An episode is active when ``start <= seg_start < end``. Segments sit in
     the bin of their start and episodes are spread over the bins they cover,
     so the join is an equi-join on (patient, bin) and each pair meets once.
+    The segment's bin is kept in the output: grouping by keys that include
+    it reuses the join's partitioning instead of shuffling again.
     """
     seg = segments.withColumn("_bin", day_bin(F.col("seg_start"), SEGMENT_BIN_DAYS))
     ep = (episodes.where(F.col("episode_end_date") > F.col("episode_start_date"))
@@ -55,8 +59,7 @@ def _segment_episode_pairs(segments: DataFrame, episodes: DataFrame) -> DataFram
                                           SEGMENT_BIN_DAYS)).alias("_bin")))
     return (seg.join(ep, [PATIENT, "_bin"])
             .where((F.col("episode_start_date") <= F.col("seg_start"))
-                   & (F.col("seg_start") < F.col("episode_end_date")))
-            .drop("_bin"))
+                   & (F.col("seg_start") < F.col("episode_end_date"))))
 
 
 def active_drugs(segments: DataFrame, episodes: DataFrame) -> DataFrame:
@@ -67,7 +70,7 @@ def active_drugs(segments: DataFrame, episodes: DataFrame) -> DataFrame:
     upper-cased. Untreated segments give no rows.
     """
     pairs = _segment_episode_pairs(segments, episodes)
-    order = Window.partitionBy(PATIENT, "seg_start").orderBy(
+    order = Window.partitionBy(PATIENT, "_bin", "seg_start").orderBy(
         "drug_name", "category", "sub_category")
     return pairs.select(
         PATIENT, "seg_start", "seg_end",
@@ -108,15 +111,18 @@ def filter_short_regimens(regimens: DataFrame, min_days: int = MIN_REGIMEN_DAYS)
 def build_regimens(episodes: DataFrame, min_days: int = MIN_REGIMEN_DAYS) -> DataFrame:
     """The regimens stage from the episodes stage.
 
-    Episodes are repartitioned by patient once; change points, segments,
-    the segment join and the per-segment aggregate all reuse that layout.
+    Change points are repartitioned by patient for the timeline window.
+    The segment join hashes both sides on (patient, bin) and the
+    per-segment aggregate groups by (patient, bin, segment), which that
+    layout already satisfies, so the plan has three exchanges in all.
     Sorting each segment's drugs by (raw name, category, sub-category)
     gives the same order as the positions of :func:`active_drugs`.
     """
-    eps = episodes.repartition(PATIENT)
-    segments = timeline_segments(change_points(eps))
-    pairs = _segment_episode_pairs(segments, eps)
-    grouped = pairs.groupBy(PATIENT, "seg_start", "seg_end").agg(
+    points = change_points(
+        episodes.select(PATIENT, "episode_start_date", "episode_end_date").repartition(PATIENT))
+    segments = timeline_segments(points)
+    pairs = _segment_episode_pairs(segments, episodes)
+    grouped = pairs.groupBy(PATIENT, "_bin", "seg_start", "seg_end").agg(
         F.array_sort(F.collect_list(F.struct(
             F.col("drug_name").alias("_raw"), "category", "sub_category",
             F.upper(trim_item(F.col("drug_name"))).alias("drug_name")))).alias("_items"))
