@@ -48,7 +48,10 @@ def _segment_episode_pairs(segments: DataFrame, episodes: DataFrame) -> DataFram
     the bin of their start and episodes are spread over the bins they cover,
     so the join is an equi-join on (patient, bin) and each pair meets once.
     The segment's bin is kept in the output: grouping by keys that include
-    it reuses the join's partitioning instead of shuffling again.
+    it reuses the join's partitioning instead of shuffling again. Episodes
+    are hashed on (patient, bin) here, which is the exchange a sort-merge
+    join needs anyway, and which also serves the grouping when Spark
+    broadcasts the segments instead.
     """
     seg = segments.withColumn("_bin", day_bin(F.col("seg_start"), SEGMENT_BIN_DAYS))
     ep = (episodes.where(F.col("episode_end_date") > F.col("episode_start_date"))
@@ -56,7 +59,8 @@ def _segment_episode_pairs(segments: DataFrame, episodes: DataFrame) -> DataFram
                   "episode_start_date", "episode_end_date",
                   F.explode(bins_covering(F.col("episode_start_date"),
                                           F.col("episode_end_date"),
-                                          SEGMENT_BIN_DAYS)).alias("_bin")))
+                                          SEGMENT_BIN_DAYS)).alias("_bin"))
+          .repartition(PATIENT, "_bin"))
     return (seg.join(ep, [PATIENT, "_bin"])
             .where((F.col("episode_start_date") <= F.col("seg_start"))
                    & (F.col("seg_start") < F.col("episode_end_date"))))
