@@ -15,7 +15,7 @@ from regimenflow.llm import (bpe, decontamination, html_text, licenses, line_ded
 from regimenflow.llm.storage import read_table
 
 #: A quarter of all documents, by id, never teaches the toxicity model.
-HELD_OUT = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+HELD_OUT = "crc32(cast(doc_id as string)) % 4 = 2"
 TOXIC_FROM = 0.3
 
 
@@ -47,8 +47,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score and evidence of each document; the held-out quarter teaches nothing."""
     scored = toxicity.score_toxicity(read_table(spark, folder, "documents"),
-                                     read_table(spark, folder, "labels").where(~HELD_OUT))
-    return scored.select("doc_id", HELD_OUT.alias("held_out"), "score",
+                                     read_table(spark, folder, "labels").where(f"not ({HELD_OUT})"))
+    return scored.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score",
                          (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "evidence")
 
 
@@ -74,9 +74,10 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind, *_ in secrets.PATTERNS]
-    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"),
+    def number(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *(number(kind) for kind, *_ in secrets.PATTERNS), F.sha2(listed("base"), 256).alias("base_sha256"),
                         listed("spans").alias("spans"))
 
 
