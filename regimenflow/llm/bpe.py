@@ -66,17 +66,22 @@ def _block_rows(ids: list, places: list[np.ndarray], index: dict[str, int], buck
     spelled = [w.encode() for w in index]
     bucket = np.fromiter((zlib.crc32(w) % buckets for w in spelled), np.int32, len(spelled))
     order = np.argsort(bucket, kind="stable")
-    number = np.empty(len(order), np.int32)
-    number[order] = np.arange(len(order))
-    flat = number[np.concatenate(places)] if spelled else np.zeros(0, np.int32)
-    yield {"block": block, "bucket": -1, "ids": ids, "sizes": [len(p) for p in places], "data": pack(flat)}
+    flat = np.concatenate(places)
+    rank = np.empty(len(order), np.int32)  # frequent words get small numbers, which pack well
+    rank[np.argsort(-np.bincount(flat, minlength=len(order)), kind="stable")] = np.arange(len(order))
+    yield {"block": block, "bucket": -1, "ids": ids, "sizes": [len(p) for p in places],
+           "words": [pack(rank[order])], "data": pack(rank[flat])}
     edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
     for k in np.flatnonzero(np.diff(edges)):
         yield {"block": block, "bucket": int(k), "words": [spelled[i] for i in order[edges[k]:edges[k + 1]]]}
 
 
 def split_blocks(documents: DataFrame, buckets: int) -> DataFrame:
-    """Blocks of documents: a row with word positions, and a row for each bucket of distinct words."""
+    """Blocks of documents: a row with word positions, and a row for each bucket of distinct words.
+
+    The row with positions has bucket -1; its only entry in ``words`` is the
+    packed number of each word, in the order of the buckets.
+    """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def fresh() -> tuple[list, list, defaultdict]:
             index: defaultdict = defaultdict()
@@ -130,8 +135,11 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         tokens = np.concatenate([np.zeros(0, np.int32), *(unpack(r["data"], sum(r["sizes"])) for r in found)])
         words_in = np.array(docs["sizes"], np.int64)
         places = unpack(docs["data"], int(words_in.sum()))
-        edges = np.concatenate(([0], np.cumsum(sizes[places])))[np.concatenate(([0], np.cumsum(words_in)))]
-        flat = take_runs(tokens, (np.cumsum(sizes) - sizes)[places], sizes[places])
+        rank = unpack(docs["words"][0], len(sizes))
+        by_rank, starts = np.empty_like(sizes), np.empty_like(sizes)
+        by_rank[rank], starts[rank] = sizes, np.cumsum(sizes) - sizes
+        edges = np.concatenate(([0], np.cumsum(by_rank[places])))[np.concatenate(([0], np.cumsum(words_in)))]
+        flat = take_runs(tokens, starts[places], by_rank[places])
         return pa.table({"doc_id": pa.array(docs["ids"], pa.int64()),
                          "ids": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(flat, pa.int32()))})
 
