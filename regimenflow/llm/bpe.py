@@ -65,7 +65,7 @@ def _block_rows(ids: list, places: list[np.ndarray], index: dict[str, int], buck
     block = uuid.uuid4().hex
     spelled = [w.encode() for w in index]
     bucket = np.fromiter((zlib.crc32(w) % buckets for w in spelled), np.int32, len(spelled))
-    order = np.argsort(bucket, kind="stable")
+    order = np.array(sorted(range(len(spelled)), key=lambda i: (bucket[i], spelled[i])), np.int64)  # packs best
     flat = np.concatenate(places)
     rank = np.empty(len(order), np.int32)  # frequent words get small numbers, which pack well
     rank[np.argsort(-np.bincount(flat, minlength=len(order)), kind="stable")] = np.arange(len(order))
@@ -73,14 +73,19 @@ def _block_rows(ids: list, places: list[np.ndarray], index: dict[str, int], buck
            "words": [pack(rank[order])], "data": pack(rank[flat])}
     edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
     for k in np.flatnonzero(np.diff(edges)):
-        yield {"block": block, "bucket": int(k), "words": [spelled[i] for i in order[edges[k]:edges[k + 1]]]}
+        found = [spelled[i] for i in order[edges[k]:edges[k + 1]]]
+        joined = b"".join(found)
+        yield {"block": block, "bucket": int(k), "sizes": [len(found), len(joined)],
+               "words": [pack(np.fromiter(map(len, found), np.int32, len(found)))],
+               "data": pa.compress(joined, codec="zstd", asbytes=True)}
 
 
 def split_blocks(documents: DataFrame, buckets: int) -> DataFrame:
     """Blocks of documents: a row with word positions, and a row for each bucket of distinct words.
 
     The row with positions has bucket -1; its only entry in ``words`` is the
-    packed number of each word, in the order of the buckets.
+    packed number of each word, in the order of the buckets. The other rows hold
+    their words joined and packed, with the packed lengths in ``words``.
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def fresh() -> tuple[list, list, defaultdict]:
@@ -122,7 +127,10 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             rows = []
             for row in batch.to_pylist():
                 if row["bucket"] >= 0:
-                    found = [once(w) for w in row.pop("words")]
+                    n, size = row["sizes"]
+                    ends = np.cumsum(unpack(row.pop("words")[0], n)).tolist()
+                    joined = pa.decompress(row["data"], size, codec="zstd", asbytes=True)
+                    found = [once(joined[a:b]) for a, b in zip([0, *ends], ends)]
                     flat = np.fromiter((i for x in found for i in x), np.int32)
                     row |= {"sizes": [len(x) for x in found], "data": pack(flat)}
                 rows.append(row)
@@ -156,9 +164,8 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     @F.arrow_udf("binary")
     def joined(ids: pa.Array) -> pa.Array:
         token = table.value.__getitem__
-        flat, edges = ids.flatten().to_numpy(), ids.offsets.to_numpy() - ids.offsets[0].as_py()
-        spelled = list(map(token, flat.tolist()))
-        return pa.array([b"".join(spelled[a:b]) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())], pa.binary())
+        flat, edges = ids.flatten().to_numpy(), (ids.offsets.to_numpy() - ids.offsets[0].as_py()).tolist()
+        return pa.array((b"".join(map(token, flat[a:b].tolist())) for a, b in zip(edges, edges[1:])), pa.binary())
 
     return encoded.withColumn("bytes", F.when(F.col("ids").isNotNull(), joined(F.coalesce("ids", F.array().cast("array<int>")))))
 

@@ -19,6 +19,8 @@ BUCKETS = 1 << 16
 TRUSTED_ROWS = 20_000
 #: A document is kept from this mean log-likelihood ratio per n-gram.
 THRESHOLD = -0.15
+#: Occurrences added to what is seen and to what is expected in trusted text, so that rare n-grams say little.
+SMOOTHING = 3.0
 #: Words in the windows whose repetition counts.
 WINDOW = 8
 
@@ -80,9 +82,9 @@ def log_ratios(measured: DataFrame, labels: DataFrame, trusted_rows: int = TRUST
     summed = (every.join(counts, "bucket", "left").na.fill(0)
               .agg(F.sum("raw").alias("n_raw"), F.sum("good").alias("n_good"),
                    F.sort_array(F.collect_list(F.struct("bucket", "raw", "good"))).alias("rows")))
-    return summed.select(F.transform("rows", lambda r: F.when(F.col("n_good") == 0, F.lit(0.0)).otherwise(F.log(
-        (r["good"] + 1) / (F.col("n_good") + BUCKETS) * (F.col("n_raw") + BUCKETS) / (r["raw"] + 1)
-    ))).alias("ratios"))
+    return summed.select(F.transform("rows", lambda r: F.log(
+        (r["good"] + SMOOTHING) / (r["raw"] * F.col("n_good") / F.greatest("n_raw", F.lit(1)) + SMOOTHING)
+    )).alias("ratios"))
 
 
 def score_quality(documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -52,7 +52,7 @@ class NearestExamples:
         for place, k in enumerate(order):
             for term, weight in self.weigh(vectors[k]).items():
                 self.weights[term, place] = weight
-        self.most = self.weights.reshape(len(idf), -1, BLOCK).max(axis=2)
+        self.most = self.weights.reshape(len(idf), -(-len(ids) // BLOCK), BLOCK).max(axis=2)
         self.share = float(toxic.mean()) if len(toxic) else 0.0
         self.raw, self.calibrated = np.array([0.0, 1.0]), np.array([0.0, 1.0])
         if len(ids):
