@@ -14,25 +14,25 @@ import itertools
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters with a meaning in a code pattern.
-CODE_PATTERN_CHARS = "_%(|)"
-
-
 def is_code_pattern(code: Column) -> Column:
-    """True when a code holds any pattern character."""
-    return code.rlike(r"[_%(|)]")
+    """True when a code holds a wildcard or a complete ``(a|b)``."""
+    return code.rlike(r"[_%]|\([^()]*\|[^()]*\)")
 
 
 def code_regex(code: Column) -> Column:
-    """Anchored Java regex for a code pattern, built on the JVM.
+    """Regex for a code pattern that must match the whole value, built on the JVM.
 
-    Every character other than a letter, digit or pattern character is
-    escaped, then ``_`` and ``%`` become ``.`` and ``.*``.
+    The brackets and bars of complete ``(a|b)`` groups are set aside as control
+    characters. Then every character other than a letter, digit or wildcard is
+    escaped, so a lone bracket or bar stands for itself.
     """
-    escaped = F.regexp_replace(code, r"([^\p{L}\p{N}_%(|)])", r"\\$1")
-    body = F.replace(F.replace(escaped, F.lit("_"), F.lit(".")),
-                     F.lit("%"), F.lit(".*"))
-    return F.concat(F.lit("^(?s:"), body, F.lit(")$"))
+    marked = F.regexp_replace(code, r"\((?=[^()]*\|[^()]*\))", "\x01")
+    marked = F.regexp_replace(marked, "\x01([^()\x01]*)\\)", "\x01$1\x02")
+    marked = F.regexp_replace(marked, "\\|(?=[^()\x01\x02]*\x02)", "\x03")
+    body = F.regexp_replace(marked, "([^\\p{L}\\p{N}_%\x01\x02\x03])", r"\\$1")
+    for mark, regex in (("\x01", "(?:"), ("\x02", ")"), ("\x03", "|"), ("_", "."), ("%", ".*")):
+        body = F.replace(body, F.lit(mark), F.lit(regex))
+    return F.concat(F.lit(r"\A(?s:"), body, F.lit(r")\z"))
 
 
 def _escape_char(ch: str) -> str:

@@ -12,8 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-# Upper bound on rows of a settings table read into the plan.
-MAX_SETTINGS_ROWS = 10_000
+# Upper bound on rows of a settings table held by the driver and broadcast,
+# far above the longest public code lists (about 100 MB at most).
+MAX_SETTINGS_ROWS = 1_000_000
 
 # Cohort settings elements that a run needs.
 COHORT_ELEMENTS = ("Table", "Patient_ID", "Treatment_Index", "Setting_Index",

@@ -13,7 +13,6 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 RUN_COLUMN = "run_id"
 
@@ -51,11 +50,15 @@ class StageStore:
 
     def write(self, df: DataFrame, stage: str, run_id: str,
               partition_by: list[str] | None = None) -> DataFrame:
-        """Append ``df`` as run ``run_id`` of ``stage`` and return the saved rows."""
-        writer = (df.withColumn(RUN_COLUMN, F.lit(run_id))
-                  .write.mode("append")
-                  .partitionBy(RUN_COLUMN, *(partition_by or [])))
-        writer.parquet(self.path(stage))
+        """Save ``df`` as run ``run_id`` of ``stage`` and return the saved rows.
+
+        The run's folder is written directly, so that a run without rows
+        still leaves a file with the schema.
+        """
+        writer = df.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path(stage)}/{RUN_COLUMN}={run_id}")
         return self.read(stage, run_id, df.schema)
 
     def read(self, stage: str, run_id: str | None = None, schema=None) -> DataFrame:
@@ -69,9 +72,10 @@ class StageStore:
 
     def latest_run(self, stage: str) -> str | None:
         try:
-            runs = self.spark.read.parquet(self.path(stage)).select(RUN_COLUMN)
+            files = self.spark.read.parquet(self.path(stage)).inputFiles()
         except Exception as exc:  # an absent stage folder
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
-        return runs.agg(F.max(F.col(RUN_COLUMN).cast("string"))).first()[0]
+        return max((part.removeprefix(f"{RUN_COLUMN}=") for file in files for part in file.split("/")
+                    if part.startswith(f"{RUN_COLUMN}=")), default=None)
