@@ -32,6 +32,7 @@ SPLIT = regex.compile(PATTERN.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\
 BLOCK_CHARS = 16_000_000
 #: Distinct words that an encoding task remembers.
 REMEMBERED = 1 << 20
+PACKER = pa.Codec("zstd", compression_level=6)
 ROW = "block string, bucket int, ids array<long>, sizes array<int>, words array<binary>, data binary"
 ARROW_ROW = pa.schema([("block", pa.string()), ("bucket", pa.int32()), ("ids", pa.list_(pa.int64())),
                        ("sizes", pa.list_(pa.int32())), ("words", pa.list_(pa.binary())), ("data", pa.binary())])
@@ -46,7 +47,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def pack(numbers: np.ndarray) -> bytes:
     """Compress 32-bit numbers, most of them small, byte plane by byte plane."""
     planes = np.ascontiguousarray(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T)
-    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+    return PACKER.compress(planes.tobytes(), asbytes=True)
 
 
 def unpack(data: bytes, n: int) -> np.ndarray:
@@ -77,7 +78,7 @@ def _block_rows(ids: list, places: list[np.ndarray], index: dict[str, int], buck
         joined = b"".join(found)
         yield {"block": block, "bucket": int(k), "sizes": [len(found), len(joined)],
                "words": [pack(np.fromiter(map(len, found), np.int32, len(found)))],
-               "data": pa.compress(joined, codec="zstd", asbytes=True)}
+               "data": PACKER.compress(joined, asbytes=True)}
 
 
 def split_blocks(documents: DataFrame, buckets: int) -> DataFrame:
@@ -132,15 +133,16 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                     joined = pa.decompress(row["data"], size, codec="zstd", asbytes=True)
                     found = [once(joined[a:b]) for a, b in zip([0, *ends], ends)]
                     flat = np.fromiter((i for x in found for i in x), np.int32)
-                    row |= {"sizes": [len(x) for x in found], "data": pack(flat)}
+                    sizes = np.fromiter(map(len, found), np.int32, len(found))
+                    row |= {"sizes": [n, len(flat)], "words": [pack(sizes)], "data": pack(flat)}
                 rows.append(row)
             yield pa.RecordBatch.from_pylist(rows, ARROW_ROW)
 
     def assemble(block: pa.Table) -> pa.Table:
         rows = sorted(block.to_pylist(), key=lambda row: row["bucket"])
         docs, found = rows[0], rows[1:]
-        sizes = np.concatenate([np.zeros(0, np.int64), *(np.array(r["sizes"], np.int64) for r in found)])
-        tokens = np.concatenate([np.zeros(0, np.int32), *(unpack(r["data"], sum(r["sizes"])) for r in found)])
+        sizes = np.concatenate([np.zeros(0, np.int64), *(unpack(r["words"][0], r["sizes"][0]) for r in found)])
+        tokens = np.concatenate([np.zeros(0, np.int32), *(unpack(r["data"], r["sizes"][1]) for r in found)])
         words_in = np.array(docs["sizes"], np.int64)
         places = unpack(docs["data"], int(words_in.sum()))
         rank = unpack(docs["words"][0], len(sizes))
