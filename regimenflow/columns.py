@@ -6,7 +6,8 @@ stage; :func:`check_schema` guards that entry.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PATIENT = "patient_id"
@@ -98,6 +99,13 @@ STAGE_SCHEMAS = {
 }
 
 
+def patient_key(df: DataFrame, source: str | Column) -> Column:
+    """The patient id that a column or SQL expression gives: numbers as bigint, others as text."""
+    column = F.expr(source) if isinstance(source, str) else source
+    number = isinstance(df.select(column).schema[0].dataType, T.NumericType)
+    return column.cast("bigint" if number else "string")
+
+
 class SchemaMismatch(ValueError):
     """A saved stage does not have the columns and types of its stage."""
 
@@ -106,10 +114,13 @@ def check_schema(df: DataFrame, stage: str) -> DataFrame:
     """Return ``df`` with exactly the stage columns, or raise.
 
     Every stage column must be present with a compatible type; extra columns
-    (such as a run id) are dropped. Integer widths may differ.
+    (such as a run id) are dropped. Integer widths may differ, and patient
+    ids may be text.
     """
-    expected = STAGE_SCHEMAS[stage]
     actual = {f.name: f.dataType for f in df.schema.fields}
+    expected = STAGE_SCHEMAS[stage]
+    if isinstance(actual.get(PATIENT), T.StringType):
+        expected = T.StructType([T.StructField(PATIENT, T.StringType()), *expected.fields[1:]])
     problems = []
     for field in expected.fields:
         got = actual.get(field.name)

@@ -56,8 +56,8 @@ def has_item_wildcards(items: list[str]) -> bool:
     return any(("_" in it) or ("%" in it) for it in items)
 
 
-# Rule lists longer than this are refused when they hold wildcards, as every
-# item order becomes one alternative of the regex.
+# Rules with more wildcard items than this are refused, as every order of these
+# items becomes one alternative of the regex.
 MAX_WILDCARD_ITEMS = 7
 
 

@@ -9,17 +9,17 @@ rows.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import cohort as cohort_ops
+from .operators import audit, cohort as cohort_ops
 from .operators import corrections, episodes, lines, matching, quality, regimens, reports
 from .operators import setting as setting_ops
-from .plans.pipeline import Run, run_pipeline
-
-from .settings import read_fix_rules
+from .plans.pipeline import Run, local_copy, run_pipeline
+from .settings import read_cohort_config, read_fix_rules, read_sources
 from .sources import ingest
 from .sources.records import interval_records as _interval, point_records as _point
 from .sources.stages import StageStore, default_stage_root, new_run_id
@@ -149,6 +149,33 @@ def extract_exposures(spark, folder):
     return _stages(_run(spark, folder), "exposures")["exposures"]
 
 
+def _site_run(spark: SparkSession, folder: str) -> Run:
+    """A run over the claims of a site network, whose patient ids are text.
+
+    One claims table holds several code columns and free text, and brand names
+    are given as free-text codes.
+    """
+    t = ParquetFolder(spark, folder)
+    codes = t.table("drug_codes").unionByName(t.table("drug_aliases").select("drug", "vocabulary", "code"),
+                                              allowMissingColumns=True)
+    treatments, codes, catalog = map(local_copy, (t.table("treatments"), codes, t.table("site_catalog")))
+    sources = read_sources(catalog)
+    members = replace(read_cohort_config(t.table("cohort_settings")), table="site_members", schema=None,
+                      patient_id=sources[0].id_col, treatment_index="treatment_index",
+                      setting_index="setting_index")
+    return Run(t, treatments, codes, catalog, sources, members, aliases=True)
+
+
+def extract_site_exposures(spark, folder):
+    """Exposures of a site network, found by code, drug name and brand name, saved."""
+    return _stages(_site_run(spark, folder), "exposures")["exposures"]
+
+
+def run_site_lines(spark, folder):
+    """Setting-labelled lines of a site network, saving every stage."""
+    return _setting(_site_run(spark, folder))
+
+
 # Cohort ----------------------------------------------------------------------
 
 def select_cohort(spark, folder):
@@ -547,6 +574,56 @@ def chart_concordance(spark, folder):
     return reports.chart_concordance(_chart(spark, folder), _lines(_run(spark, folder)))
 
 
+def treatment_free_intervals(spark, folder):
+    """Gaps between consecutive regimens, inside lines and between them."""
+    return audit.treatment_free_intervals(number_lines(spark, folder))
+
+
+def line_episode_detail(spark, folder):
+    """Drug episodes inside each derived line, with days on each drug."""
+    st = _stages(_run(spark, folder), "lines")
+    return audit.line_episodes(st["lines"], st["episodes"])
+
+
+def setting_by_anchor_window(spark, folder):
+    """Lines per setting under shorter and longer setting windows."""
+    run = _run(spark, folder)
+    st = _stages(run, "lines")
+    return audit.setting_by_window(st["lines"], st["cohort"], run.cohort.before_days, run.cohort.after_days)
+
+
+def next_treatment_curve(spark, folder):
+    """Share of lines not yet followed by another, per line number and day."""
+    run = _run(spark, folder)
+    contacts = reduce(DataFrame.unionByName,
+                      [run.records(s).select("patient_id", "startdate") for s in run.sources])
+    return audit.next_treatment_curve(_lines(run), contacts)
+
+
+def grace_period_sensitivity(spark, folder, percents=(50, 100, 150, 200)):
+    """Episodes and lines when all grace periods are scaled to each of ``percents``."""
+    run = _run(spark, folder)
+    exposures = _stages(run, "exposures")["exposures"]
+    parts = []
+    for percent in percents:
+        scaled = exposures.withColumn("grace_period", F.floor(F.col("grace_period") * percent / 100).cast("int"))
+        store = StageStore(spark, default_stage_root(spark), f"lot_grace{percent}")
+        st = run_pipeline(run, store, start_at="exposures", saved=scaled, stop_after="lines")
+        rows = (st["episodes"].select("episode_num")
+                .unionByName(st["lines"].select("patient_id", "days_on_therapy"), allowMissingColumns=True))
+        parts.append(rows.agg(F.count("episode_num").alias("n_episodes"),
+                              F.count("patient_id").alias("n_lines"),
+                              F.count_distinct("patient_id").alias("n_patients"),
+                              F.avg("days_on_therapy").alias("mean_days"))
+                     .select(F.lit(percent).alias("grace_percent"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def chart_line_concordance(spark, folder):
+    """Every charted line against the derived line it overlaps most."""
+    return audit.chart_line_concordance(_chart(spark, folder), _lines(_run(spark, folder)))
+
+
 def source_overlap(spark, folder):
     """Patient-days per drug found by code, by free text or both."""
     run = _run(spark, folder)

@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..columns import PATIENT
+from ..columns import PATIENT, patient_key
 from ..settings import CohortConfig
 
 
 def select_cohort(patients: DataFrame, config: CohortConfig) -> DataFrame:
     """Every cohort row with its treatment index date, unfiltered."""
     return patients.select(
-        F.expr(config.patient_id).cast("bigint").alias(PATIENT),
+        patient_key(patients, config.patient_id).alias(PATIENT),
         F.expr(config.treatment_index).cast("date").alias("treatment_index"))
 
 
@@ -26,7 +26,7 @@ def select_setting_index(patients: DataFrame, config: CohortConfig) -> DataFrame
     anchor = (F.expr(config.setting_index).cast("date") if config.setting_index
               else F.lit(None).cast("date"))
     return patients.select(
-        F.expr(config.patient_id).cast("bigint").alias(PATIENT),
+        patient_key(patients, config.patient_id).alias(PATIENT),
         anchor.alias("setting_index"))
 
 
@@ -35,7 +35,7 @@ def cohort_rows(patients: DataFrame, config: CohortConfig) -> DataFrame:
     anchor = (F.expr(config.setting_index).cast("date") if config.setting_index
               else F.lit(None).cast("date"))
     return patients.select(
-        F.expr(config.patient_id).cast("bigint").alias(PATIENT),
+        patient_key(patients, config.patient_id).alias(PATIENT),
         F.expr(config.treatment_index).cast("date").alias("treatment_index"),
         anchor.alias("setting_index"))
 

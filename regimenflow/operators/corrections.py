@@ -25,6 +25,13 @@ from ..settings import FIX_COLUMNS, FixRule
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 
 
+def _without_one(items: Column, item: Column) -> Column:
+    """``items`` without its first entry equal to ``item``."""
+    place = F.array_position(items, item).cast("int")
+    return F.when(place > 0, F.concat(F.slice(items, 1, place - 1),
+                                      F.slice(items, place + 1, F.size(items)))).otherwise(items)
+
+
 def regimen_matches(value: Column, regimen: str) -> Column:
     """True when the comma list ``value`` holds the rule's items as a multiset.
 
@@ -34,7 +41,11 @@ def regimen_matches(value: Column, regimen: str) -> Column:
     items = split_rule_items(regimen)
     mine = list_items(value)
     if has_item_wildcards(items):
-        test = F.array_join(mine, ",").rlike(any_order_regex(items))
+        wild = [i for i in items if has_item_wildcards([i])]
+        literal = F.array(*[F.lit(i) for i in items if i not in wild]).cast("array<string>")
+        rest = F.aggregate(literal, mine, _without_one)
+        test = ((F.size(mine) == len(items)) & (F.size(rest) == len(wild))
+                & F.array_join(rest, ",").rlike(any_order_regex(wild)))
     else:
         test = F.array_sort(mine) == F.array_sort(F.array(*[F.lit(i) for i in items]))
     return F.coalesce(test, F.lit(False))

@@ -68,9 +68,11 @@ def grace_period(klass, days_sup):
 
 def grace_periods(treatments: DataFrame) -> DataFrame:
     """Each treatment with its grace period in days."""
-    return treatments.select(
+    found = treatments.select(
         "upd_name", "class", "days_sup",
         grace_period("class", "days_sup").alias("grace_period"))
+    # The filter keeps every row; it makes jobs that don't read the column check it too.
+    return found.where(F.col("grace_period").isNotNull())
 
 
 def treatment_attributes(treatments: DataFrame) -> DataFrame:
@@ -164,7 +166,8 @@ def match_by_code(records: DataFrame, rules: DataFrame) -> DataFrame:
     return _exposure_rows(matched)
 
 
-def match_by_description(records: DataFrame, rules: DataFrame) -> DataFrame:
+def match_by_description(records: DataFrame, rules: DataFrame,
+                         aliases: bool = False) -> DataFrame:
     """Free-text records that contain a drug name, ignoring case.
 
     Other characters must be equal, so a no-break space does not match a
@@ -172,33 +175,46 @@ def match_by_description(records: DataFrame, rules: DataFrame) -> DataFrame:
     bounded settings list: each becomes one ``contains`` test in the
     projection (no join), and a record collects the drugs it names. The
     lower-cased needles are computed by Spark, so case folding is the same
-    as for the text. The result is not de-duplicated.
+    as for the text. With ``aliases``, a text also matches a drug when it fits
+    one of the drug's free-text codes as a whole (``_`` one character, ``%`` any
+    run), ignoring case. The result is not de-duplicated.
     """
     names = _RULE_TYPE.fieldNames()
     rows = collect_bounded(
-        rules.select(F.lower(F.upper("upd_name")).alias("needle"), *names), "drug names")
+        rules.select(F.lower(F.upper("upd_name")).alias("needle"),
+                     F.lower(F.upper("code")).alias("alias"), *names), "drug names")
     needles = sorted({(r["needle"], tuple(r[c] for c in names)) for r in rows},
                      key=lambda p: (p[0], _rule_key(p[1])))
-    if len(needles) > MAX_PATTERN_CODES:
+    patterns = sorted({(r["alias"], tuple(r[c] for c in names)) for r in rows
+                       if aliases and r["alias"] != f"%{r['needle']}%"},
+                      key=lambda p: (p[0], _rule_key(p[1])))
+    if len(needles) + len(patterns) > MAX_PATTERN_CODES:
         raise SettingsError(f"more than {MAX_PATTERN_CODES} drug names")
     if not needles:
         return _exposure_rows(records.where(F.lit(False)).select(
             *records.columns, *[F.lit(None).cast(f.dataType).alias(f.name)
                                 for f in _RULE_TYPE.fields]))
     text = F.lower(F.col("value"))
+    tests = [(text.contains(F.lit(needle)), rule) for needle, rule in needles]
+    tests += [(text.like(alias.replace("\\", "\\\\")), rule) for alias, rule in patterns]
+    by_rule: dict = {}
+    for test, rule in tests:
+        by_rule[rule] = by_rule[rule] | test if rule in by_rule else test
     hits = F.array_compact(F.array(*[
-        F.when(text.contains(F.lit(needle)), _rule_struct(dict(zip(names, rule))))
-        for needle, rule in needles]))
+        F.when(test, _rule_struct(dict(zip(names, rule)))) for rule, test in by_rule.items()]))
     matched = (records.select(*records.columns, F.explode(hits).alias("rule"))
                .select(*records.columns, "rule.*"))
     return _exposure_rows(matched)
 
 
-def match_source(records: DataFrame, rules: DataFrame, spec: SourceSpec) -> DataFrame:
-    """Matches of one source's records against the rules for its table."""
-    own = rules.where(F.col("table_name") == F.lit(spec.table_name))
+def match_source(records: DataFrame, rules: DataFrame, spec: SourceSpec,
+                 aliases: bool = False) -> DataFrame:
+    """Matches of one source's records against the rules for its table and column."""
+    own = rules.where((F.col("table_name") == F.lit(spec.table_name))
+                      & (F.col("vocabulary") == F.lit(spec.vocabulary))
+                      & (F.col("col_name") == F.lit(spec.col_name)))
     if spec.free_text:
-        return match_by_description(records, own)
+        return match_by_description(records, own, aliases)
     return match_by_code(records, own)
 
 

@@ -99,18 +99,17 @@ def record_quality_report(records: dict, specs: dict, patients: DataFrame,
         df, spec = records[name], specs[name]
         start, value = F.expr(spec.start_col), F.expr(spec.col_name)
         parts.append(_count(df, name, "null_start", start.isNull()))
+        end = start if spec.point else F.expr(spec.end_col)
+        parts.append(_count(df, name, "end_before_start", F.coalesce(end < start, F.lit(False))))
         if not spec.point:
-            end = F.expr(spec.end_col)
             parts.append(_count(df, name, "null_end", end.isNull()))
-            parts.append(_count(df, name, "end_before_start",
-                                F.coalesce(end < start, F.lit(False))))
         parts.append(_beyond_first(df, name, "exact_repeat", df.columns))
         parts.append(_beyond_first(df, name, "repeated_id", [df.columns[0]]))
         parts.append(_count(df, name, "value_with_space",
                             F.coalesce(value.rlike(edge_space), F.lit(False))))
         # Rows per patient first (combined map-side), so a patient holding a
         # large share of the rows reaches the cohort join as one row.
-        per_patient = df.groupBy(F.expr(spec.id_col).cast("bigint").alias("_pid")).agg(
+        per_patient = df.groupBy(patient_key(df, spec.id_col).alias("_pid")).agg(
             F.count(F.lit(1)).alias("_n"))
         outside = per_patient.join(cohort_ids, "_pid", "left_anti")
         parts.append(outside.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long")

@@ -45,7 +45,7 @@ def line_duration_stats(lines: DataFrame) -> DataFrame:
         F.avg(F.datediff("line_end", "line_start")).alias("mean_span"))
 
 
-def _next_line(lines: DataFrame) -> DataFrame:
+def next_line(lines: DataFrame) -> DataFrame:
     w = Window.partitionBy(PATIENT).orderBy("line_of_therapy")
     return lines.select("*", F.lead("line_name").over(w).alias("_next_name"),
                         F.lead("line_start").over(w).alias("_next_start"))
@@ -53,7 +53,7 @@ def _next_line(lines: DataFrame) -> DataFrame:
 
 def line_transitions(lines: DataFrame) -> DataFrame:
     """Patients moving from each line's regimen to the next line's (or 'END')."""
-    nxt = _next_line(lines)
+    nxt = next_line(lines)
     return nxt.groupBy(
         F.col("line_of_therapy").alias("from_line"), F.col("line_name").alias("from_name"),
         F.coalesce("_next_name", F.lit("END")).alias("to_name"),
@@ -62,7 +62,7 @@ def line_transitions(lines: DataFrame) -> DataFrame:
 
 def time_to_next_treatment(lines: DataFrame) -> DataFrame:
     """Days from each line's start to the next start, and treatment-free days after it."""
-    nxt = _next_line(lines)
+    nxt = next_line(lines)
     return nxt.select(
         PATIENT, "line_of_therapy", "line_name",
         F.col("_next_start").isNotNull().alias("has_next"),
@@ -150,7 +150,7 @@ def _item_multiset(text):
     return F.array_sort(F.transform(list_items(text), F.upper))
 
 
-def _same_items(a, b):
+def same_items(a, b):
     return _item_multiset(a) == _item_multiset(b)
 
 
@@ -168,7 +168,7 @@ def chart_concordance(chart_lines: DataFrame, lines: DataFrame) -> DataFrame:
     return c.join(d, PATIENT).select(
         PATIENT, F.col("c._first.line_name").alias("chart_first"),
         F.col("d._first.line_name").alias("derived_first"),
-        F.coalesce(_same_items(F.col("c._first.line_name"), F.col("d._first.line_name")),
+        F.coalesce(same_items(F.col("c._first.line_name"), F.col("d._first.line_name")),
                    F.lit(False)).alias("same_first"),
         "chart_lines", "derived_lines",
         F.datediff("d._first.line_start", "c._first.line_start").alias("start_diff"))

@@ -13,19 +13,22 @@ partition and nothing already written is rewritten or deleted.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..columns import EXPOSURE_COLUMNS, PATIENT
+from ..sources.stages import new_run_id
+from .pipeline import Run, run_pipeline
 
 LOAD = "load_id"
 
 
 def append_load(df: DataFrame, path: str, load_id: str) -> None:
     """Append ``df`` as load ``load_id`` of the table at ``path``."""
-    df.withColumn(LOAD, F.lit(load_id)).write.mode("append").partitionBy(LOAD).parquet(path)
+    df.write.mode("append").parquet(f"{path}/{LOAD}={load_id}")
 
 
 def read_loads(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -62,10 +65,23 @@ def replace_patients(path: str, rows: DataFrame, patients: DataFrame, load_id: s
     """Append new rows for ``patients``, superseding their earlier rows.
 
     The patient list is saved beside the table (``<path>_patients``), so a
-    patient whose recomputation yields no rows ends up with none.
+    patient whose recomputation yields no rows ends up with none. Each call is
+    saved under its time and ``load_id``, and counts only once its patient list
+    is written. A load repeated after a failure thus replaces the failed one.
     """
-    append_load(rows, path, load_id)
-    append_load(patients.select(PATIENT).distinct(), path + "_patients", load_id)
+    version = f"{new_run_id()}-{load_id}"
+    append_load(rows, path, version)
+    append_load(patients.select(PATIENT).distinct(), path + "_patients", version)
+
+
+def refresh_lines(run: Run, path: str, patients: DataFrame, load_id: str) -> None:
+    """Recompute the lines of ``patients`` from all their records and replace them at ``path``.
+
+    ``patients`` is read several times, so give a saved table.
+    """
+    touched = patients.select(PATIENT).distinct()
+    redone = run_pipeline(replace(run, only=touched), stop_after="lines")["lines"]
+    replace_patients(path, redone, touched, load_id)
 
 
 def current_rows(spark: SparkSession, path: str) -> DataFrame:

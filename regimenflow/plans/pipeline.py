@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..columns import EXPOSURE_COLUMNS, check_schema
+from ..columns import EXPOSURE_COLUMNS, PATIENT, check_schema
 from ..operators import cohort as cohort_ops
 from ..operators import matching
 from ..operators.episodes import build_episodes, drug_intervals
@@ -47,6 +47,10 @@ class Run:
     source_catalog: DataFrame
     sources: list[SourceSpec]
     cohort: CohortConfig
+    #: Whether free-text codes, such as brand names, name drugs too.
+    aliases: bool = False
+    #: Patients (``patient_id``) to whom the records are restricted, or None.
+    only: DataFrame | None = None
 
     _rules: DataFrame | None = None
     _settings_checked: bool = False
@@ -74,7 +78,8 @@ class Run:
         return self.tables.table(spec.table_name, spec.database)
 
     def records(self, spec: SourceSpec, distinct: bool = False) -> DataFrame:
-        return source_records(self.source_table(spec), spec, distinct)
+        records = source_records(self.source_table(spec), spec, distinct)
+        return records if self.only is None else records.join(self.only, PATIENT, "left_semi")
 
     def patients(self) -> DataFrame:
         return self.tables.table(self.cohort.table, self.cohort.schema)
@@ -98,7 +103,7 @@ def match_all_sources(run: Run, records: dict[str, DataFrame] | None = None) ->
         recs = (records or {}).get(spec.table_name)
         if recs is None:
             recs = run.records(spec)
-        parts.append(matching.match_source(recs, rules, spec))
+        parts.append(matching.match_source(recs, rules, spec, run.aliases))
     return reduce(DataFrame.unionByName, parts)
 
 

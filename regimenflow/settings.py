@@ -61,15 +61,16 @@ class SourceSpec:
 
 
 def read_sources(catalog: DataFrame) -> list[SourceSpec]:
-    """Distinct catalog entries, one per record table, in table-name order."""
+    """Distinct catalog entries in table-name order; a table has one for each matched column."""
     specs = {}
     for r in collect_bounded(catalog.distinct(), "source_catalog"):
         end = None if r["end_col"] == NOT_SUPPLIED else r["end_col"]
         spec = SourceSpec(r["database"], r["table_name"], r["start_col"], end,
                           r["vocabulary"], r["col_name"], r["id_col"])
-        if specs.setdefault(spec.table_name, spec) != spec:
-            raise SettingsError(
-                f"source_catalog has two entries for {spec.table_name}")
+        key = (spec.table_name, spec.vocabulary, spec.col_name)
+        if specs.setdefault(key, spec) != spec:
+            raise SettingsError(f"source_catalog has two entries for {spec.vocabulary} codes "
+                                f"in {spec.table_name}.{spec.col_name}")
     return [specs[k] for k in sorted(specs)]
 
 

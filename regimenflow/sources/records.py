@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..columns import PATIENT
+from ..columns import PATIENT, patient_key
 from ..settings import SourceSpec
 
 
@@ -22,7 +22,7 @@ def interval_records(df: DataFrame, id_col, value_col, start_col, end_col,
                      distinct: bool = True) -> DataFrame:
     """Interval source rows as patient_id, value, startdate, enddate."""
     out = df.select(
-        _col(id_col).cast("bigint").alias(PATIENT),
+        patient_key(df, id_col).alias(PATIENT),
         _col(value_col).cast("string").alias("value"),
         _col(start_col).cast("date").alias("startdate"),
         _col(end_col).cast("date").alias("enddate"),
@@ -35,7 +35,7 @@ def point_records(df: DataFrame, id_col, value_col, start_col,
     """Point source rows, with the end equal to the start."""
     start = _col(start_col).cast("date")
     out = df.select(
-        _col(id_col).cast("bigint").alias(PATIENT),
+        patient_key(df, id_col).alias(PATIENT),
         _col(value_col).cast("string").alias("value"),
         start.alias("startdate"),
         start.alias("enddate"),

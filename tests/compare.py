@@ -9,7 +9,8 @@ import os
 import duckdb
 
 TABLES = ["patients", "rx_fills", "proc_claims", "med_orders", "chart_lines", "treatments",
-          "drug_codes", "source_catalog", "fix_rules", "cohort_settings"]
+          "drug_codes", "source_catalog", "fix_rules", "cohort_settings",
+          "site_claims", "drug_aliases"]
 
 
 def duck_rows(folder: str, sql: str):
@@ -37,6 +38,12 @@ def _key(row):
                  for x in row)
 
 
+def _close(a, b):
+    """Whether two rows are equal but for the last rounded digit of their fractions."""
+    return all(x == y or isinstance(x, float) and isinstance(y, float) and abs(x - y) < 1.5e-6
+               for x, y in zip(a, b))
+
+
 def normalized(columns, rows, wanted):
     idx = [columns.index(c) for c in wanted]
     out = [tuple(_norm(r[i]) for i in idx) for r in rows]
@@ -52,7 +59,7 @@ def diff(spark_df, folder, sql, limit=5):
     if missing:
         return f"statement lacks columns {missing}"
     theirs = normalized(dcols, drows, cols)
-    if mine == theirs:
+    if mine == theirs or len(mine) == len(theirs) and all(map(_close, mine, theirs)):
         return None
     a, b = set(mine), set(theirs)
     return (f"{len(mine)} rows vs {len(theirs)} expected; only in job: "
