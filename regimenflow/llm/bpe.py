@@ -30,6 +30,8 @@ SPLIT = regex.compile(PATTERN.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\
                       .replace(r"\s", r"\p{White_Space}"))
 #: Characters after which a block is closed.
 BLOCK_CHARS = 16_000_000
+#: Words put together at a time; a longer document is put together alone.
+SLICE_WORDS = 500_000
 #: Distinct words that an encoding task remembers.
 REMEMBERED = 1 << 20
 PACKER = pa.Codec("zstd", compression_level=6)
@@ -138,20 +140,25 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 rows.append(row)
             yield pa.RecordBatch.from_pylist(rows, ARROW_ROW)
 
-    def assemble(block: pa.Table) -> pa.Table:
-        rows = sorted(block.to_pylist(), key=lambda row: row["bucket"])
+    def assemble(block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((row for batch in block for row in batch.to_pylist()), key=lambda row: row["bucket"])
         docs, found = rows[0], rows[1:]
-        sizes = np.concatenate([np.zeros(0, np.int64), *(unpack(r["words"][0], r["sizes"][0]) for r in found)])
+        sizes = np.concatenate([np.zeros(0, np.int32), *(unpack(r["words"][0], r["sizes"][0]) for r in found)])
         tokens = np.concatenate([np.zeros(0, np.int32), *(unpack(r["data"], r["sizes"][1]) for r in found)])
-        words_in = np.array(docs["sizes"], np.int64)
-        places = unpack(docs["data"], int(words_in.sum()))
+        ends = np.cumsum(np.array(docs["sizes"], np.int64))
+        places = unpack(docs["data"], int(ends[-1]))
         rank = unpack(docs["words"][0], len(sizes))
         by_rank, starts = np.empty_like(sizes), np.empty_like(sizes)
         by_rank[rank], starts[rank] = sizes, np.cumsum(sizes) - sizes
-        edges = np.concatenate(([0], np.cumsum(by_rank[places])))[np.concatenate(([0], np.cumsum(words_in)))]
-        flat = take_runs(tokens, starts[places], by_rank[places])
-        return pa.table({"doc_id": pa.array(docs["ids"], pa.int64()),
-                         "ids": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(flat, pa.int32()))})
+        first = begin = 0
+        while first < len(ends):  # whole documents, a bounded number of words at a time
+            last = max(first + 1, int(np.searchsorted(ends, begin + SLICE_WORDS, "right")))
+            part = places[begin:ends[last - 1]]
+            edges = np.concatenate(([0], np.cumsum(by_rank[part])))[np.concatenate(([0], ends[first:last] - begin))]
+            flat = take_runs(tokens, starts[part], by_rank[part])
+            yield pa.record_batch({"doc_id": pa.array(docs["ids"][first:last], pa.int64()),
+                                   "ids": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(flat, pa.int32()))})
+            first, begin = last, int(ends[last - 1])
 
     encoded = (split_blocks(documents, buckets)
                .repartition(buckets, F.when(F.col("bucket") >= 0, F.col("bucket")).otherwise(F.hash("block")))
