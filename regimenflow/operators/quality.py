@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..columns import patient_key
 from ..settings import COHORT_ELEMENTS, FIX_COLUMNS
 from .matching import GRACE_MULTIPLIERS
 

@@ -227,6 +227,8 @@ def test_record_quality_report_equals_model(spark, data_dir, tables):
             want[(table, "null_end")] = int(t[end].isna().sum())
             both = t[start].notna() & t[end].notna()
             want[(table, "end_before_start")] = int((t[end][both] < t[start][both]).sum())
+        else:  # a point record ends where it starts
+            want[(table, "end_before_start")] = 0
         want[(table, "exact_repeat")] = int(len(t) - len(t.drop_duplicates()))
         want[(table, "repeated_id")] = int(len(t) - t[id_col].nunique())
         want[(table, "value_with_space")] = int(
