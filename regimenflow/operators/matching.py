@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from ..columns import EXPOSURE_COLUMNS, PATIENT
 from ..functions.patterns import code_regex, is_code_pattern
-from ..settings import NOT_SUPPLIED, SettingsError, SourceSpec, collect_bounded
+from ..settings import NOT_SUPPLIED, SourceSpec, collect_bounded
 
 # Grace period as a multiple of days supply, per treatment class
 # (class names are matched exactly and case-sensitively).
@@ -34,8 +34,9 @@ _RULE_TYPE = T.StructType([
     T.StructField("sub_category", T.StringType()),
 ])
 
-# Pattern codes are compiled into the plan; refuse more than this many.
-MAX_PATTERN_CODES = 5_000
+# Up to this many patterns or names are compiled into the plan and tested on every
+# record. A longer list is tested once on each distinct value.
+COMPILED_RULES = 5_000
 
 
 def drug_code_sets(codes: DataFrame) -> DataFrame:
@@ -119,6 +120,20 @@ def _rule_key(r) -> tuple:
     return tuple("" if v is None else str(v) for v in r)
 
 
+def _rules_of_values(records: DataFrame, listed: list[tuple], fits) -> DataFrame:
+    """Each distinct ``value`` that a listed (needle, pattern, rule) fits, with its rules ``_fitted``.
+
+    The list is one array, bounded like all settings, that every task reads.
+    """
+    entry = T.StructType([T.StructField("needle", T.StringType()), T.StructField("pattern", T.StringType()),
+                          T.StructField("rule", _RULE_TYPE)])
+    schema = T.StructType([T.StructField("listed", T.ArrayType(entry))])
+    table = records.sparkSession.createDataFrame([(listed,)], schema).scalar()
+    found = F.array_distinct(F.transform(F.filter("listed", fits), lambda r: r["rule"]))
+    return (records.select("value").distinct().withColumn("listed", table)
+            .select("value", found.alias("_fitted")).where(F.size("_fitted") > 0))
+
+
 def match_by_code(records: DataFrame, rules: DataFrame) -> DataFrame:
     """Records whose value equals a drug code, as exposure rows.
 
@@ -153,9 +168,12 @@ def match_by_code(records: DataFrame, rules: DataFrame) -> DataFrame:
         [(c, sorted(rs, key=_rule_key)) for c, rs in sorted(literal.items())], literal_schema)
     joined = records.join(F.broadcast(literal_table), records["value"] == F.col("_code"), "left")
     hits = F.coalesce(F.col("_literal_rules"), F.array().cast(T.ArrayType(_RULE_TYPE)))
-    if len(patterns) > MAX_PATTERN_CODES:
-        raise SettingsError(f"more than {MAX_PATTERN_CODES} pattern codes")
-    if patterns:
+    if len(patterns) > COMPILED_RULES:
+        fitted = _rules_of_values(records, [(None, regex, rule) for regex, rule in patterns],
+                                  lambda r: F.rlike("value", r["pattern"]))
+        joined = joined.join(fitted.withColumnRenamed("value", "_value"), F.col("value") == F.col("_value"), "left")
+        hits = F.concat(hits, F.coalesce("_fitted", F.array().cast(T.ArrayType(_RULE_TYPE))))
+    elif patterns:
         names = _RULE_TYPE.fieldNames()
         by_pattern = F.array_compact(F.array(*[
             F.when(F.col("value").rlike(regex), _rule_struct(dict(zip(names, rule))))
@@ -188,13 +206,19 @@ def match_by_description(records: DataFrame, rules: DataFrame,
     patterns = sorted({(r["alias"], tuple(r[c] for c in names)) for r in rows
                        if aliases and r["alias"] != f"%{r['needle']}%"},
                       key=lambda p: (p[0], _rule_key(p[1])))
-    if len(needles) + len(patterns) > MAX_PATTERN_CODES:
-        raise SettingsError(f"more than {MAX_PATTERN_CODES} drug names")
     if not needles:
         return _exposure_rows(records.where(F.lit(False)).select(
             *records.columns, *[F.lit(None).cast(f.dataType).alias(f.name)
                                 for f in _RULE_TYPE.fields]))
     text = F.lower(F.col("value"))
+    if len(needles) + len(patterns) > COMPILED_RULES:
+        listed = [(needle, None, rule) for needle, rule in needles]
+        listed += [(None, alias.replace("\\", "\\\\"), rule) for alias, rule in patterns]
+        fitted = _rules_of_values(records, listed, lambda r: F.contains(text, r["needle"])
+                                  | F.like(text, r["pattern"]))
+        return _exposure_rows(records.join(fitted, "value")
+                              .select(*records.columns, F.explode("_fitted").alias("rule"))
+                              .select(*records.columns, "rule.*"))
     tests = [(text.contains(F.lit(needle)), rule) for needle, rule in needles]
     tests += [(text.like(alias.replace("\\", "\\\\")), rule) for alias, rule in patterns]
     by_rule: dict = {}
