@@ -71,18 +71,25 @@ def validate_settings(treatments: DataFrame, codes: DataFrame, catalog: DataFram
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
-def _count(df: DataFrame, table: str, problem: str, condition=None) -> DataFrame:
-    rows = df if condition is None else df.where(condition)
-    return rows.agg(F.count(F.lit(1)).alias("n_rows")).select(
-        F.lit(table).alias("table_name"), F.lit(problem).alias("problem"), "n_rows")
+def _listed(counts: DataFrame, table: str) -> DataFrame:
+    """One row of counts as a row for each problem, with 0 where nothing was counted."""
+    return counts.select(F.inline(F.array(*(
+        F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("problem"),
+                 F.coalesce(F.col(c), F.lit(0)).cast("long").alias("n_rows")) for c in counts.columns))))
 
 
-def _beyond_first(df: DataFrame, table: str, problem: str, cols) -> DataFrame:
-    """Rows beyond the first copy, per distinct value of ``cols``."""
-    per = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    return per.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long")
-                   .alias("n_rows")).select(
-        F.lit(table).alias("table_name"), F.lit(problem).alias("problem"), "n_rows")
+def _repeats(df: DataFrame) -> DataFrame:
+    """Rows beyond the first copy, of whole rows and of the first column (the id).
+
+    Rows are compared by two hashes. Nulls add nothing to a hash, so each
+    column is hashed with whether it is null.
+    """
+    parts = [x for c in df.columns for x in (F.col(c).isNull(), F.col(c))]
+    copies = (df.groupBy(F.col(df.columns[0]).alias("_id"), F.xxhash64(*parts).alias("_h"),
+                         F.xxhash64(F.lit(1), *parts).alias("_g")).agg(F.count("*").alias("_n")))
+    per_id = copies.groupBy("_id").agg(F.sum("_n").alias("_n"), F.count("*").alias("_versions"))
+    return per_id.agg(F.sum(F.col("_n") - F.col("_versions")).alias("exact_repeat"),
+                      F.sum(F.col("_n") - 1).alias("repeated_id"))
 
 
 def record_quality_report(records: dict, specs: dict, patients: DataFrame,
@@ -91,38 +98,32 @@ def record_quality_report(records: dict, specs: dict, patients: DataFrame,
 
     ``records`` maps table names to raw record tables and ``specs`` to
     their catalog entries. Every problem that applies to a table is listed,
-    with 0 when no row shows it.
+    with 0 when no row shows it. Each record table is read twice: for its
+    repeats, and for all other problems.
     """
-    edge_space = r"^\s|\s$"
-    cohort_ids = cohort_rows.select(F.col("patient_id").alias("_pid")).distinct()
+    cohort_ids = cohort_rows.select(F.col("patient_id").alias("_pid")).distinct().withColumn("_known", F.lit(True))
     parts = []
     for name in sorted(records):
         df, spec = records[name], specs[name]
         start, value = F.expr(spec.start_col), F.expr(spec.col_name)
-        parts.append(_count(df, name, "null_start", start.isNull()))
         end = start if spec.point else F.expr(spec.end_col)
-        parts.append(_count(df, name, "end_before_start", F.coalesce(end < start, F.lit(False))))
+        problems = {"null_start": start.isNull(), "end_before_start": end < start,
+                    "value_with_space": value.rlike(r"^\s|\s$")}
         if not spec.point:
-            parts.append(_count(df, name, "null_end", end.isNull()))
-        parts.append(_beyond_first(df, name, "exact_repeat", df.columns))
-        parts.append(_beyond_first(df, name, "repeated_id", [df.columns[0]]))
-        parts.append(_count(df, name, "value_with_space",
-                            F.coalesce(value.rlike(edge_space), F.lit(False))))
-        # Rows per patient first (combined map-side), so a patient holding a
+            problems["null_end"] = end.isNull()
+        # Counts per patient first (combined map-side), so a patient holding a
         # large share of the rows reaches the cohort join as one row.
         per_patient = df.groupBy(patient_key(df, spec.id_col).alias("_pid")).agg(
-            F.count(F.lit(1)).alias("_n"))
-        outside = per_patient.join(cohort_ids, "_pid", "left_anti")
-        parts.append(outside.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long")
-                                 .alias("n_rows")).select(
-            F.lit(name).alias("table_name"), F.lit("patient_not_in_cohort").alias("problem"),
-            "n_rows"))
-    parts.append(_beyond_first(patients, "patients", "exact_repeat", patients.columns))
-    parts.append(_beyond_first(patients, "patients", "repeated_id", [patients.columns[0]]))
-    parts.append(_count(cohort_rows, "patients", "null_treatment_index",
-                        F.col("treatment_index").isNull()))
-    parts.append(_count(cohort_rows.join(disagreeing.select("patient_id"), "patient_id",
-                                         "left_semi"), "patients", "disagreeing_rows"))
+            F.count("*").alias("_n"), *(F.count_if(test).alias(p) for p, test in problems.items()))
+        counts = per_patient.join(cohort_ids, "_pid", "left").agg(
+            *(F.sum(p).alias(p) for p in problems),
+            F.sum(F.when(F.col("_known").isNull(), F.col("_n"))).alias("patient_not_in_cohort"))
+        parts += [_listed(counts, name), _listed(_repeats(df), name)]
+    parts.append(_listed(_repeats(patients), "patients"))
+    parts.append(_listed(cohort_rows.agg(
+        F.count_if(F.col("treatment_index").isNull()).alias("null_treatment_index")), "patients"))
+    parts.append(_listed(disagreeing.where("patient_id is not null").agg(
+        F.sum("n_rows").alias("disagreeing_rows")), "patients"))
     return reduce(DataFrame.unionByName, parts)
 
 
