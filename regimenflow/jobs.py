@@ -53,6 +53,12 @@ def _in_cohort(run: Run) -> DataFrame:
     return cohort_ops.restrict_to_cohort(st["exposures"], st["cohort"])
 
 
+def _cohort_intervals(run: Run) -> DataFrame:
+    """Distinct drug intervals of the cohort; repeated records are dropped before the join."""
+    st = _stages(run, "exposures")
+    return cohort_ops.restrict_to_cohort(episodes.drug_intervals(st["exposures"]), st["cohort"])
+
+
 def _episodes(run: Run) -> DataFrame:
     return _stages(run, "episodes")["episodes"]
 
@@ -71,7 +77,7 @@ def _setting(run: Run) -> DataFrame:
 
 def _spans(run: Run) -> DataFrame:
     return episodes.episode_spans(episodes.number_episodes(episodes.episode_boundaries(
-        episodes.exposure_neighbors(_in_cohort(run)))))
+        episodes.exposure_neighbors(_cohort_intervals(run)))))
 
 
 def _fix_rules(spark: SparkSession, folder: str):
@@ -204,19 +210,19 @@ def restrict_to_cohort(spark, folder):
 
 def exposure_neighbors(spark, folder):
     """Neighbouring starts (start order) and ends (end order) of each drug interval."""
-    return episodes.exposure_neighbors(_in_cohort(_run(spark, folder)))
+    return episodes.exposure_neighbors(_cohort_intervals(_run(spark, folder)))
 
 
 def episode_boundaries(spark, folder):
     """Episode start and end flags of each drug interval."""
     return episodes.episode_boundaries(episodes.exposure_neighbors(
-        _in_cohort(_run(spark, folder))))
+        _cohort_intervals(_run(spark, folder))))
 
 
 def number_episodes(spark, folder):
     """Episode number of each drug interval."""
     return episodes.number_episodes(episodes.episode_boundaries(
-        episodes.exposure_neighbors(_in_cohort(_run(spark, folder)))))
+        episodes.exposure_neighbors(_cohort_intervals(_run(spark, folder)))))
 
 
 def episode_spans(spark, folder):
@@ -247,7 +253,7 @@ def build_episodes(spark, folder):
 
 def build_episodes_running_max(spark, folder):
     """Episodes as a true interval merge of each drug's intervals."""
-    return episodes.build_episodes_running_max(_in_cohort(_run(spark, folder)))
+    return episodes.build_episodes_running_max(_cohort_intervals(_run(spark, folder)))
 
 
 # Regimens --------------------------------------------------------------------
@@ -637,7 +643,7 @@ def source_overlap(spark, folder):
 
 def gap_distribution(spark, folder):
     """Gaps between consecutive records of each drug, bucketed."""
-    return reports.gap_distribution(_in_cohort(_run(spark, folder)))
+    return reports.gap_distribution(_cohort_intervals(_run(spark, folder)))
 
 
 def cohort_attrition(spark, folder):
