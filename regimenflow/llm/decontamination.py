@@ -2,9 +2,9 @@
 
 A seed is the hash of six words at fixed places within eight. Each mask leaves
 two places out, so a changed word at such a place does not hide the passage.
-Seeds of documents and benchmark items are joined, and around every hit the
-aligned words are compared: most of the item's words near the hit must be
-equal. All of it runs as Spark SQL expressions.
+Seeds of documents and benchmark items are joined, and at every alignment with
+a hit the words are compared: a stretch that is long enough and mostly equal is
+a leak, whatever stands around it. All of it runs as Spark SQL expressions.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ from regimenflow.llm.storage import broadcast_if_small, saved
 
 #: Word places of a seed within its window, one row per mask.
 MASKS = ((0, 1, 3, 4, 6, 7), (0, 1, 2, 3, 6, 7))
-#: Words before and after the seed that take part in the comparison.
-CONTEXT = 6
-#: Share of compared words that must be equal.
-MIN_EQUAL = 0.8
+#: Share of a stretch's words that must be equal: so many of so many.
+EQUAL, OF = 4, 5
+#: Words of the shortest stretch that is a leak, unless the two texts have fewer words side by side.
+MIN_WORDS = 13
 #: Benchmark seeds that may be broadcast (about 40 bytes each); more are joined by a shuffle.
 BROADCAST_SEEDS = 1_000_000
 SPAN = 1 + max(map(max, MASKS))
@@ -43,34 +43,61 @@ def _placed(df: DataFrame, key: str) -> DataFrame:
     return placed.select(key, "at", F.explode(F.array(*(f"s.m{k}" for k in range(len(MASKS))))).alias("seed"))
 
 
+def like_stretch(same: Column) -> Column:
+    """``n_equal`` and ``n_compared`` of the stretch with most equal words among those that are equal enough.
+
+    ``same`` tells for each place whether the words are equal. A place's debt is
+    ``EQUAL`` for each word so far less ``OF`` for each equal one; a stretch is
+    equal enough if the debt at its end is no higher than at its start.
+    ``starts`` holds the first place of each debt, so one pass finds the longest
+    stretch up to each end.
+    """
+    place = lambda at, equal: F.struct(at.alias("at"), equal.alias("equal"))
+    zero = place(F.lit(0), F.lit(0))
+
+    def step(done: Column, equal: Column) -> Column:
+        def grown(now: Column) -> Column:
+            debt = EQUAL * now["at"] - OF * now["equal"]
+            new = debt >= F.size(done["starts"])
+            start = F.get(done["starts"], F.greatest(debt, F.lit(0)))
+            best = F.greatest(done["best"], F.struct((now["equal"] - start["equal"]).alias("n_equal"),
+                                                     (now["at"] - start["at"]).alias("n_compared")))
+            starts = F.concat(done["starts"], F.array_repeat(now, debt + 1 - F.size(done["starts"])))
+            return F.struct(now.alias("now"), F.when(new, starts).otherwise(done["starts"]).alias("starts"),
+                            F.when(new, done["best"]).otherwise(best).alias("best"))
+        return let(place(done["now"]["at"] + 1, done["now"]["equal"] + equal.cast("int")), grown)
+
+    return F.aggregate(same, F.struct(zero.alias("now"), F.array(zero).alias("starts"), F.struct(
+        F.lit(0).alias("n_equal"), F.lit(0).alias("n_compared")).alias("best")), step)["best"]
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items found in documents: ``doc_id``, ``item_id``, ``first_word``, ``n_equal``, ``n_compared``.
 
     One row per document and item, at the best place (most equal words, then
     the first). ``first_word`` is the document's word at which the item begins;
-    it is negative if the item's own beginning is missing. Items and texts of
-    fewer than eight words hold no seed and never match; null and empty texts
-    neither. Repeated rows count as one document.
+    it is negative if the item's own beginning is missing. The compared words
+    are a stretch of the item, ``MIN_WORDS`` or more, of which at least four in
+    five are equal; if item and document have fewer words side by side, all of
+    these. Items and texts of fewer than eight words hold no seed and never
+    match; null and empty texts neither. Repeated rows count as one document.
     """
     items = broadcast_if_small(_placed(benchmark.where("item_id is not null"), "item_id")
                                .withColumnRenamed("at", "item_at").distinct(), BROADCAST_SEEDS)
     start = (F.col("at") - F.col("item_at")).alias("first_word")
     hits = saved(_placed(documents.where("doc_id is not null"), "doc_id").join(items, "seed")
-                 .groupBy("doc_id", "item_id", start).agg(F.min("item_at").alias("item_at"),
-                                                    F.max("item_at").alias("last_at")), "leak-hits")
+                 .select("doc_id", "item_id", start).distinct(), "leak-hits")
     item_words = benchmark.select("item_id", words(F.lower("text")).alias("item_words")).distinct()
     hit_ids = broadcast_if_small(hits.select("doc_id").distinct(), BROADCAST_SEEDS)
     doc_words = (documents.join(hit_ids, "doc_id", "left_semi")
                  .select("doc_id", words(F.lower("text")).alias("doc_words")).distinct())
-    begin = F.greatest(F.lit(0), -F.col("first_word"), F.col("item_at") - CONTEXT)
-    end = F.least(F.size("item_words"), F.size("doc_words") - F.col("first_word"), F.col("last_at") + SPAN + CONTEXT)
-    equal = F.size(F.filter(F.zip_with(
-        F.slice("item_words", begin + 1, end - begin),
-        F.slice("doc_words", F.col("first_word") + begin + 1, end - begin),
-        lambda a, b: a == b), lambda same: same))
-    best = F.struct(F.col("n_equal"), -F.col("first_word"), F.col("n_compared"))
+    begin = F.greatest(F.lit(0), -F.col("first_word"))
+    shared = F.least(F.size("item_words"), F.size("doc_words") - F.col("first_word")) - begin
+    same = F.zip_with(F.slice("item_words", begin + 1, shared),
+                      F.slice("doc_words", F.col("first_word") + begin + 1, shared), lambda a, b: a == b)
+    best = let(like_stretch(same), lambda found: F.struct(
+        (found["n_compared"] >= F.least(F.lit(MIN_WORDS), shared)).alias("leak"), found["n_equal"].alias("n_equal"),
+        (-F.col("first_word")).alias("before"), found["n_compared"].alias("n_compared")))
     return (hits.join(item_words, "item_id").join(doc_words, "doc_id")
-            .select("doc_id", "item_id", "first_word", equal.alias("n_equal"), (end - begin).alias("n_compared"))
-            .where(F.col("n_equal") >= MIN_EQUAL * F.col("n_compared"))
-            .groupBy("doc_id", "item_id").agg(F.max(best).alias("best"))
-            .select("doc_id", "item_id", (-F.col("best.col2")).alias("first_word"), "best.n_equal", "best.n_compared"))
+            .groupBy("doc_id", "item_id").agg(F.max(best).alias("best")).where("best.leak")
+            .select("doc_id", "item_id", (-F.col("best.before")).alias("first_word"), "best.n_equal", "best.n_compared"))
