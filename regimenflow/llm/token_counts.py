@@ -1,9 +1,10 @@
 """Exact token counts of texts and of all their prefixes.
 
 A text's table holds the count of every prefix that ends with a word: the count
-of the prefix before it plus the word's own tokens. Inside a word, the same
-dynamic programming runs by byte: the last token of a prefix is the one that
-ends it and may follow the last token of the shorter prefix before it. So "how
+of the prefix before it plus the word's own tokens. Inside a word of any kind
+(letters, digits, punctuation, white space), the same dynamic programming runs
+by byte: the last token of a prefix is the one that ends it and may follow the
+last token of the shorter prefix before it. So "how
 many tokens are the first k characters" and "what fits into n tokens" are
 look-ups, without encoding the text again.
 """
@@ -24,6 +25,9 @@ from regimenflow.llm.bpe import PATTERN, SPLIT
 
 #: Distinct words and token pairs that a worker remembers.
 REMEMBERED = 1 << 19
+#: Characters of the longest word that is remembered.
+REMEMBERED_CHARS = 64
+CONTRACTION = re.compile("'[a-z]+")
 
 
 def byte_letters() -> dict[str, int]:
@@ -48,8 +52,14 @@ class PrefixCounter:
         self.specials = re.compile(f"({'|'.join(special)})") if special else None
         self.library = tiktoken.Encoding("prefixes", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens={})
         self.follows = functools.lru_cache(REMEMBERED)(self._follows)
-        self.counts = functools.lru_cache(REMEMBERED)(self._counts)
-        self.total = functools.lru_cache(REMEMBERED)(self._total)
+        self.short_counts = functools.lru_cache(REMEMBERED)(self._counts)
+        self.short_total = functools.lru_cache(REMEMBERED)(self._total)
+
+    def counts(self, word: str) -> list[int]:
+        return (self.short_counts if len(word) <= REMEMBERED_CHARS else self._counts)(word)
+
+    def total(self, word: str) -> int:
+        return (self.short_total if len(word) <= REMEMBERED_CHARS else self._total)(word)
 
     def _follows(self, left: bytes, right: bytes) -> bool:
         """Whether encoding ``left + right`` gives just these two tokens."""
@@ -93,6 +103,7 @@ class PrefixTable:
         self.counter, self.text = counter, text
         self.parts = counter.parts(text)
         self.sums = list(itertools.accumulate(map(counter.total, self.parts), initial=0))
+        self.inside: dict[int, list[int]] = {}
 
     @property
     def total(self) -> int:
@@ -102,28 +113,45 @@ class PrefixTable:
     def starts(self) -> list[int]:
         return list(itertools.accumulate(map(len, self.parts), initial=0))
 
-    def at(self, size: int) -> int:
-        """Tokens of the first ``size`` characters.
+    def within(self, k: int, chars: int | None = None) -> list[int]:
+        """Tokens of the text up to each character of part ``k`` (to its first ``chars``).
 
-        Cut off within a part, white space may join the part before, and a
-        contraction may fall apart, so the last parts are split anew.
+        A part's beginning is a part too, with two exceptions that are split
+        anew: a contraction or special token falls apart, and a first character
+        of white space joins white space before it.
         """
-        k = bisect.bisect_right(self.starts, size) - 1
-        if self.starts[k] == size:
-            return self.sums[k]
-        piece = self.text[self.starts[k]:size]
-        if piece.strip(" ").isalpha():
-            return self.sums[k] + self.counter.counts(self.parts[k])[len(piece)]
-        back = k - 1 if k and self.parts[k - 1].isspace() else k
-        tail = self.text[self.starts[back]:size]
-        return self.sums[back] + sum(map(self.counter.total, self.counter.parts(tail)))
+        part, back = self.parts[k], max(k - 1, 0)
+        counts = [self.sums[k] + n for n in self.counter.counts(part[:chars])[1:]]
+        special = self.counter.specials and self.counter.specials.fullmatch(part)
+        odd = len(part) - 1 if special or CONTRACTION.fullmatch(part) else int(
+            k > 0 and part[0].isspace() and self.parts[back].isspace())
+        for size in range(1, min(odd, len(counts)) + 1):
+            tail = self.text[self.starts[back]:self.starts[k] + size]
+            counts[size - 1] = self.sums[back] + sum(map(self.counter.total, self.counter.parts(tail)))
+        if special and len(counts) == len(part):
+            counts[-1] = self.sums[k + 1]
+        return counts
+
+    def at(self, size: int) -> int:
+        """Tokens of the first ``size`` characters."""
+        if size <= 0:
+            return 0
+        k = bisect.bisect_left(self.starts, size) - 1
+        if k not in self.inside:
+            self.inside[k] = self.within(k)
+        return self.inside[k][size - self.starts[k] - 1]
 
     def fits(self, limit: int) -> int:
         """Characters of the longest prefix within ``limit`` tokens, up to the part that exceeds it."""
         if self.total <= limit:
             return len(self.text)
-        k = bisect.bisect_right(self.sums, limit)
-        return next(size for size in range(self.starts[k] - 1, -1, -1) if self.at(size) <= limit)
+        for k in range(bisect.bisect_right(self.sums, limit) - 1, -1, -1):
+            most = (limit - self.sums[k]) * self.counter.longest  # more characters need more tokens
+            counts = self.within(k, max(1, most))
+            for size in range(len(counts), 0, -1):
+                if counts[size - 1] <= limit:
+                    return self.starts[k] + size
+        return 0
 
 
 @functools.cache
