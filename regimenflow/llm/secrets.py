@@ -1,9 +1,9 @@
 """Secrets in texts: fixed patterns, and strings that look random.
 
 Two character Markov models say how likely a string is: one learned from values
-that the fixed patterns found, the other from ordinary long identifiers. A long
-string is reported when the first explains it better. All of it runs as Spark
-SQL expressions.
+that the fixed patterns found, the other from the texts' ordinary words. A long
+string with a letter is reported when the first explains it better, whatever
+characters it has. All of it runs as Spark SQL expressions.
 """
 
 from __future__ import annotations
@@ -22,9 +22,15 @@ PATTERNS = (
 #: Strings that the models judge, and the name of what they find.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
 RANDOM = "random"
-#: Least mean log-likelihood ratio per character pair, and least number of digits (beside a letter).
-MIN_RATIO = 0.5
-MIN_DIGITS = 2
+#: Ordinary words are made of the same characters, so many, and are too short to be judged.
+NO_WORD = r"[^A-Za-z0-9+/_=-]+"
+ALPHABET = 67
+WORD_CHARS = 15
+#: Share of each model that takes all characters as equally likely: keys may hold any, and names join words freely.
+EVEN_RANDOM, EVEN_ORDINARY = 0.5, 0.1
+#: The mean log-likelihood ratio per character pair must be higher. Ordinary strings kept from the models stay below
+#: -1, and random ones are nearly all above 0.
+MIN_RATIO = 0.0
 LETTERS = 128
 
 
@@ -69,25 +75,30 @@ def _pairs(value: Column) -> Column:
     return F.transform(places, lambda k: code(k) * LETTERS + code(k + 1))
 
 
-def pair_ratios(found: DataFrame) -> DataFrame:
+def pair_ratios(found: DataFrame, documents: DataFrame) -> DataFrame:
     """One row with the log ratios, random over ordinary, of all ``LETTERS``² transitions.
 
     The labelled samples are all values that the patterns found, against all
-    candidates without a digit. Each transition is relative to its first
-    character and smoothed, so unseen ones say little.
+    words of up to ``WORD_CHARS`` characters. Each transition is relative to its
+    first character.
     """
-    values = found.select(F.explode(F.concat(
-        F.transform("base", lambda s: F.struct(s["value"].alias("value"), F.lit(1).alias("random"))),
-        F.transform(F.filter("candidates", lambda s: ~s["value"].rlike("[0-9]")),
-                    lambda s: F.struct(s["value"].alias("value"), F.lit(0).alias("random"))))).alias("s"))
-    counts = (values.select("s.random", F.explode(_pairs(F.col("s.value"))).alias("pair"))
-              .groupBy("pair").agg(F.sum("random").alias("r"), F.sum(1 - F.col("random")).alias("o")))
+    random = found.select(F.explode("base.value").alias("value")).groupBy("value").agg(F.count("*").alias("n"))
+    ordinary = (documents.select(F.explode(F.split("text", NO_WORD)).alias("value"))
+                .where(F.length("value").between(2, WORD_CHARS)).groupBy("value").agg(F.count("*").alias("n")))
+    counts = (random.select("value", F.col("n").alias("r"), F.lit(0).cast("long").alias("o"))
+              .union(ordinary.select("value", F.lit(0).cast("long"), "n"))
+              .select("r", "o", F.explode(_pairs(F.col("value"))).alias("pair"))
+              .groupBy("pair").agg(F.sum("r").alias("r"), F.sum("o").alias("o")))
     first = F.floor(F.col("pair") / LETTERS)
     every = found.sparkSession.range(LETTERS * LETTERS).select(F.col("id").cast("int").alias("pair"))
     full = every.join(counts, "pair", "left").na.fill(0)
     sums = full.groupBy(first.alias("first")).agg(F.sum("r").alias("all_r"), F.sum("o").alias("all_o"))
-    ratio = F.log((F.col("r") + 0.1) / (F.col("all_r") + 0.1 * LETTERS)
-                  * (F.col("all_o") + 0.1 * LETTERS) / (F.col("o") + 0.1))
+
+    def likelihood(n: str, total: str, even: float) -> Column:
+        seen = F.when(F.col(total) > 0, F.col(n) / F.col(total)).otherwise(1 / ALPHABET)
+        return (1 - even) * seen + even / ALPHABET
+
+    ratio = F.log(likelihood("r", "all_r", EVEN_RANDOM) / likelihood("o", "all_o", EVEN_ORDINARY))
     return (full.withColumn("first", first).join(sums, "first")
             .agg(F.sort_array(F.collect_list(F.struct("pair", ratio.alias("ratio")))).alias("rows"))
             .select(F.transform("rows", lambda r: r["ratio"]).alias("ratios")))
@@ -102,7 +113,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     and empty texts have no spans; repeated rows get equal results.
     """
     found = saved(find_spans(documents), "secret-spans")
-    ratios = saved(pair_ratios(found), "secret-ratios").scalar()
+    ratios = saved(pair_ratios(found, documents), "secret-ratios").scalar()
     kinds = F.array(*(F.lit(kind) for kind, *_ in PATTERNS), F.lit(RANDOM))
 
     def ordered(items: Column) -> Column:
@@ -112,10 +123,9 @@ def find_secrets(documents: DataFrame) -> DataFrame:
 
     def likely(value: Column) -> Column:
         return let(_pairs(value), lambda pairs: F.aggregate(
-            pairs, F.lit(0.0), lambda total, p: total + F.get(F.col("ratios"), p)) >= MIN_RATIO * F.size(pairs))
+            pairs, F.lit(0.0), lambda total, p: total + F.get(F.col("ratios"), p)) > MIN_RATIO * F.size(pairs))
 
-    random = F.filter("candidates", lambda s: (F.regexp_count(s["value"], F.lit("[0-9]")) >= MIN_DIGITS)
-                      & s["value"].rlike("[A-Za-z]")
+    random = F.filter("candidates", lambda s: s["value"].rlike("[A-Za-z]")
                       & ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
                       & likely(s["value"]))
     return (found.withColumn("ratios", ratios)
