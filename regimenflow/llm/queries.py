@@ -10,13 +10,14 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from regimenflow.llm import (bpe, decontamination, html_text, licenses, line_dedup, quality, secrets, simhash,
-                             token_counts, toxicity)
+from regimenflow.llm import (bpe, decontamination, html_text, licenses, line_dedup, quality, secrets, sharding,
+                             simhash, token_counts, toxicity)
 from regimenflow.llm.storage import read_table
 
 #: A quarter of all documents, by id, never teaches the toxicity model.
 HELD_OUT = "crc32(cast(doc_id as string)) % 4 = 2"
 TOXIC_FROM = 0.3
+SHARDS = 16
 
 
 def tokenizer_folder() -> str:
@@ -90,3 +91,11 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without lines that repeat an earlier one."""
     return line_dedup.dedup_lines(read_table(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and place of each document when all are cut into 16 shards of nearly equal size, in order of their ids."""
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", sharding.text_size(F.col("text")).alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    return sharding.assign_shards(docs, SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
