@@ -9,11 +9,12 @@ expressions anchored at both ends, so ``Brand#1`` never matches
 
 from __future__ import annotations
 
-import itertools
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
 def is_code_pattern(code: Column) -> Column:
     """True when a code holds a wildcard or a complete ``(a|b)``."""
     return code.rlike(r"[_%]|\([^()]*\|[^()]*\)")
@@ -39,36 +40,53 @@ def _escape_char(ch: str) -> str:
     return ch if ch.isalnum() else "\\" + ch
 
 
-def item_regex(item: str) -> str:
-    """Regex for one list item: ``_`` one character, ``%`` any run, within the item."""
-    out = []
-    for ch in item:
-        if ch == "_":
-            out.append("[^,]")
-        elif ch == "%":
-            out.append("[^,]*")
+_SIMILAR_PART = re.compile(r"\\(?P<escaped>.)|\[(?P<negated>\^?)(?P<members>(?:\\.|[^]\\])+)\]"
+                           r"|(?P<repeat>\{\d+(?:,\d*)?\}|[*+?])|(?P<operator>[%_|()])|(?P<literal>[^][{}\\])", re.S)
+
+
+def similar_regex(code: str) -> str | None:
+    """Java regex for a full SQL ``SIMILAR TO`` pattern over the whole value; None if it is invalid.
+
+    ``%`` is any run and ``_`` one character; ``|``, ``()``, ``*``, ``+``, ``?``, ``{m,n}`` and
+    ``[]`` with ranges and ``^`` have their usual meaning; a backslash makes the next character literal.
+    """
+    out, at, repeated = [], 0, True
+    while at < len(code):
+        part = _SIMILAR_PART.match(code, at)
+        if part is None or part["repeat"] and repeated:
+            return None
+        at = part.end()
+        if part["members"]:
+            members = re.sub(r"\\(.)|([^-])", lambda m: _escape_char(m[1] or m[2]), part["members"], flags=re.S)
+            out.append(f"[{part['negated']}{members}]")
+        elif part["repeat"]:
+            out.append(part["repeat"])
+        elif part["operator"]:
+            out.append({"%": ".*", "_": ".", "(": "(?:"}.get(part["operator"], part["operator"]))
         else:
-            out.append(_escape_char(ch))
-    return "".join(out)
+            out.append(_escape_char(part["escaped"] or part["literal"]))
+        # Nothing to repeat after a repeat, an opening bracket or a bar.
+        repeated = bool(part["repeat"]) or part["operator"] in ("(", "|")
+    regex = r"\A(?s:" + "".join(out) + ")"
+    try:
+        re.compile(regex)
+    except re.error:
+        return None
+    return regex + r"\z"
 
 
-def has_item_wildcards(items: list[str]) -> bool:
-    return any(("_" in it) or ("%" in it) for it in items)
+def is_similar_pattern(code: str) -> bool:
+    """Whether a ``SIMILAR TO`` code holds anything but literal characters."""
+    return re.search(r"[][%_|*+?(){}\\]", code) is not None
 
 
-# Rules with more wildcard items than this are refused, as every order of these
-# items becomes one alternative of the regex.
-MAX_WILDCARD_ITEMS = 7
+def item_regex(item: str) -> str:
+    """Anchored regex for one list item: ``_`` one character, ``%`` any run."""
+    return "^(?s:" + "".join({"_": ".", "%": ".*"}.get(ch) or _escape_char(ch) for ch in item) + ")$"
 
 
-def any_order_regex(items: list[str]) -> str:
-    """Anchored regex matching the items joined by ',' in any order."""
-    if len(items) > MAX_WILDCARD_ITEMS:
-        raise ValueError(f"a wildcard list may hold at most "
-                         f"{MAX_WILDCARD_ITEMS} items: {items}")
-    orders = sorted({",".join(item_regex(i) for i in perm)
-                     for perm in itertools.permutations(items)})
-    return "^(?:" + "|".join(orders) + ")$"
+def has_item_wildcards(items: list[str]) -> bool:
+    return any(("_" in it) or ("%" in it) for it in items)
 
 
 def like_escape(text: Column) -> Column:

@@ -136,7 +136,7 @@ def match_by_code(spark, folder):
     """Fills and claims matched to drugs by literal or pattern code."""
     run = _run(spark, folder)
     rules = run.rules()
-    parts = [matching.match_source(run.records(s), rules, s)
+    parts = [matching.match_source(run.records(s), rules, s, run.aliases, run.similar)
              for s in run.sources if not s.free_text]
     return reduce(DataFrame.unionByName, parts).distinct()
 
@@ -145,7 +145,7 @@ def match_by_description(spark, folder):
     """Medication orders whose text names a drug, ignoring case."""
     run = _run(spark, folder)
     rules = run.rules()
-    parts = [matching.match_source(run.records(s), rules, s)
+    parts = [matching.match_source(run.records(s), rules, s, run.aliases, run.similar)
              for s in run.sources if s.free_text]
     return reduce(DataFrame.unionByName, parts).distinct()
 
@@ -438,7 +438,7 @@ def apply_fixes(spark, folder):
     """Chart lines after all merge rules, saved as a new table."""
     rules = _fix_rules(spark, folder)
     fixed = corrections.apply_fixes(_chart(spark, folder), rules).select(*_CORRECTED_CHART)
-    return _store(spark).write(fixed, "chart_lines_corrected", new_run_id())
+    return _store(spark).save(fixed, "chart_lines_corrected", folder)
 
 
 def correct_derived_lines(spark, folder):
@@ -447,8 +447,7 @@ def correct_derived_lines(spark, folder):
     run = _run(spark, folder)
     rules = _fix_rules(spark, folder)
     fixed = corrections.apply_fixes(_setting(run), rules, tiebreak="line_start")
-    return _store(spark).write(fixed.select(*CORRECTED_COLUMNS), "setting_corrected",
-                               new_run_id())
+    return _store(spark).save(fixed.select(*CORRECTED_COLUMNS), "setting_corrected", folder)
 
 
 # Whole runs ------------------------------------------------------------------
@@ -485,31 +484,35 @@ def unmatched_codes(spark, folder):
     return quality.unmatched_codes(records, run.rules())
 
 
+def _save_ingest(spark, folder, table, clean, bad):
+    """Save the clean and the quarantined rows of a table as one run; return the clean ones."""
+    store, run_id = _store(spark), new_run_id()
+    stages = {f"{table}_quarantine": bad, f"{table}_clean": clean}
+    for stage, rows in stages.items():
+        saved = store.write(rows, stage, run_id)
+    store.finish(run_id, stages, folder)
+    return saved
+
+
 def ingest_rx_fills(spark, folder):
     """Clean pharmacy fills table; invalid fills quarantined."""
     raw = spark.read.schema(ingest.RX_FILLS_SCHEMA).parquet(f"{folder}/rx_fills.parquet")
     clean, bad = ingest.clean_rx_fills(raw)
-    store, run_id = _store(spark), new_run_id()
-    store.write(bad, "rx_fills_quarantine", run_id)
-    return store.write(clean, "rx_fills_clean", run_id)
+    return _save_ingest(spark, folder, "rx_fills", clean, bad)
 
 
 def ingest_proc_claims(spark, folder):
     """Clean administered-drug claims table; rows without a service date quarantined."""
     raw = spark.read.schema(ingest.PROC_CLAIMS_SCHEMA).parquet(f"{folder}/proc_claims.parquet")
     clean, bad = ingest.clean_proc_claims(raw)
-    store, run_id = _store(spark), new_run_id()
-    store.write(bad, "proc_claims_quarantine", run_id)
-    return store.write(clean, "proc_claims_clean", run_id)
+    return _save_ingest(spark, folder, "proc_claims", clean, bad)
 
 
 def ingest_patients(spark, folder):
     """Cohort table with one row per patient; disagreeing patients quarantined."""
     raw = spark.read.schema(ingest.PATIENTS_SCHEMA).parquet(f"{folder}/patients.parquet")
     clean, bad = ingest.clean_patients(raw)
-    store, run_id = _store(spark), new_run_id()
-    store.write(bad, "patients_quarantine", run_id)
-    return store.write(clean, "patients_clean", run_id)
+    return _save_ingest(spark, folder, "patients", clean, bad)
 
 
 # Reports ---------------------------------------------------------------------
@@ -634,9 +637,9 @@ def source_overlap(spark, folder):
     """Patient-days per drug found by code, by free text or both."""
     run = _run(spark, folder)
     rules = run.rules()
-    code = [matching.match_source(run.records(s), rules, s)
+    code = [matching.match_source(run.records(s), rules, s, run.aliases, run.similar)
             for s in run.sources if not s.free_text]
-    text = [matching.match_source(run.records(s), rules, s) for s in run.sources if s.free_text]
+    text = [matching.match_source(run.records(s), rules, s, run.aliases, run.similar) for s in run.sources if s.free_text]
     return reports.source_overlap(reduce(DataFrame.unionByName, code),
                                   reduce(DataFrame.unionByName, text))
 

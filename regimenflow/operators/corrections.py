@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..columns import PATIENT
 from ..functions.lists import list_items, split_rule_items
-from ..functions.patterns import any_order_regex, has_item_wildcards
+from ..functions.patterns import has_item_wildcards, item_regex
 from ..settings import FIX_COLUMNS, FixRule
 
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
@@ -32,6 +32,25 @@ def _without_one(items: Column, item: Column) -> Column:
                                       F.slice(items, place + 1, F.size(items)))).otherwise(items)
 
 
+def _pairs_up(items: Column, wild: list[str]) -> Column:
+    """Whether every item can be paired with a wildcard item of its own.
+
+    Item by item, this keeps the sets of wildcard items (as bits of a number)
+    that the items so far can have used. Equal wildcard items are used in order.
+    """
+    def grown(sets: Column, i: int) -> Column:
+        bit, before = 1 << i, sum(1 << j for j in range(i) if wild[j] == wild[i])
+        free = F.filter(sets, lambda s: s.bitwiseAND(F.lit(bit | before)) == F.lit(before))
+        return F.transform(free, lambda s: s.bitwiseOR(F.lit(bit)).cast("long"))
+
+    def use(sets: Column, item: Column) -> Column:
+        none = F.array().cast("array<long>")
+        return F.array_distinct(F.flatten(F.array(*(
+            F.when(item.rlike(item_regex(pattern)), grown(sets, i)).otherwise(none) for i, pattern in enumerate(wild)))))
+
+    return F.size(F.aggregate(items, F.array(F.lit(0).cast("long")), use)) > 0
+
+
 def regimen_matches(value: Column, regimen: str) -> Column:
     """True when the comma list ``value`` holds the rule's items as a multiset.
 
@@ -45,7 +64,7 @@ def regimen_matches(value: Column, regimen: str) -> Column:
         literal = F.array(*[F.lit(i) for i in items if i not in wild]).cast("array<string>")
         rest = F.aggregate(literal, mine, _without_one)
         test = ((F.size(mine) == len(items)) & (F.size(rest) == len(wild))
-                & F.array_join(rest, ",").rlike(any_order_regex(wild)))
+                & _pairs_up(rest, wild))
     else:
         test = F.array_sort(mine) == F.array_sort(F.array(*[F.lit(i) for i in items]))
     return F.coalesce(test, F.lit(False))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..columns import EXPOSURE_COLUMNS, PATIENT
-from ..functions.patterns import code_regex, is_code_pattern
+from ..functions.patterns import code_regex, is_code_pattern, is_similar_pattern, similar_regex
 from ..settings import NOT_SUPPLIED, SourceSpec, collect_bounded
 
 # Grace period as a multiple of days supply, per treatment class
@@ -134,7 +134,7 @@ def _rules_of_values(records: DataFrame, listed: list[tuple], fits) -> DataFrame
             .select("value", found.alias("_fitted")).where(F.size("_fitted") > 0))
 
 
-def match_by_code(records: DataFrame, rules: DataFrame) -> DataFrame:
+def match_by_code(records: DataFrame, rules: DataFrame, similar: bool = False) -> DataFrame:
     """Records whose value equals a drug code, as exposure rows.
 
     The records are read once. The rules are a bounded settings table,
@@ -145,7 +145,8 @@ def match_by_code(records: DataFrame, rules: DataFrame) -> DataFrame:
     anchored regexes. A record collects the rules of its literal code and of
     every pattern it matches, and is exploded into one row per rule, so one
     record may match several drugs and unmatched records vanish. The result
-    is not de-duplicated.
+    is not de-duplicated. With ``similar``, codes are full ``SIMILAR TO``
+    patterns; invalid ones match nothing (see :func:`invalid_codes`).
     """
     spark = records.sparkSession
     code = F.col("code")
@@ -158,8 +159,12 @@ def match_by_code(records: DataFrame, rules: DataFrame) -> DataFrame:
     patterns: set = set()
     for r in rows:
         rule = tuple(r[c] for c in _RULE_TYPE.fieldNames())
-        if r["_is_pattern"]:
-            patterns.add((r["_regex"], rule))
+        is_pattern, regex = r["_is_pattern"], r["_regex"]
+        if similar:
+            is_pattern, regex = is_similar_pattern(r["code"]), similar_regex(r["code"])
+        if is_pattern:
+            if regex:
+                patterns.add((regex, rule))
         else:
             literal.setdefault(r["code"], set()).add(rule)
     literal_schema = T.StructType([T.StructField("_code", T.StringType()),
@@ -184,8 +189,15 @@ def match_by_code(records: DataFrame, rules: DataFrame) -> DataFrame:
     return _exposure_rows(matched)
 
 
+def invalid_codes(rules: DataFrame) -> DataFrame:
+    """Codes of ``rules`` that are no valid ``SIMILAR TO`` pattern, with drug and vocabulary."""
+    listed = rules.where(F.col("vocabulary") != FREE_TEXT).select("upd_name", "vocabulary", "code").distinct()
+    bad = [tuple(r) for r in collect_bounded(listed, "code rules") if similar_regex(r["code"]) is None]
+    return rules.sparkSession.createDataFrame(bad, listed.schema)
+
+
 def match_by_description(records: DataFrame, rules: DataFrame,
-                         aliases: bool = False) -> DataFrame:
+                         aliases: bool = True) -> DataFrame:
     """Free-text records that contain a drug name, ignoring case.
 
     Other characters must be equal, so a no-break space does not match a
@@ -232,14 +244,14 @@ def match_by_description(records: DataFrame, rules: DataFrame,
 
 
 def match_source(records: DataFrame, rules: DataFrame, spec: SourceSpec,
-                 aliases: bool = False) -> DataFrame:
+                 aliases: bool = True, similar: bool = False) -> DataFrame:
     """Matches of one source's records against the rules for its table and column."""
     own = rules.where((F.col("table_name") == F.lit(spec.table_name))
                       & (F.col("vocabulary") == F.lit(spec.vocabulary))
                       & (F.col("col_name") == F.lit(spec.col_name)))
     if spec.free_text:
         return match_by_description(records, own, aliases)
-    return match_by_code(records, own)
+    return match_by_code(records, own, similar)
 
 
 def end_before_start(df: DataFrame) -> F.Column:

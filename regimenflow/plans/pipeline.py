@@ -9,6 +9,7 @@ stopped run can resume from any saved stage.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,7 +26,7 @@ from ..operators.setting import classify_setting, default_setting
 from ..settings import (CohortConfig, SettingsError, SourceSpec, collect_bounded,
                         read_cohort_config, read_sources)
 from ..sources.records import source_records
-from ..sources.stages import StageStore, new_run_id
+from ..sources.stages import PARTS, StageStore, new_run_id
 
 SETTINGS_TABLES = ("treatments", "drug_codes", "source_catalog", "cohort_settings")
 STAGES = ("exposures", "episodes", "regimens", "lines", "setting")
@@ -48,7 +49,9 @@ class Run:
     sources: list[SourceSpec]
     cohort: CohortConfig
     #: Whether free-text codes, such as brand names, name drugs too.
-    aliases: bool = False
+    aliases: bool = True
+    #: Whether codes are full SQL ``SIMILAR TO`` patterns, with classes and repeats.
+    similar: bool = False
     #: Patients (``patient_id``) to whom the records are restricted, or None.
     only: DataFrame | None = None
 
@@ -74,6 +77,17 @@ class Run:
                 self.treatments, self.drug_codes, self.source_catalog))
         return self._rules
 
+    def options(self) -> dict[str, str]:
+        """What shapes the exposures of this run: a digest of the drug rules, and how they are matched."""
+        listed = sorted(repr(tuple(r)) for r in self.rules().collect())
+        return {"rules": hashlib.sha256("\n".join(listed).encode()).hexdigest(),
+                "aliases": str(self.aliases), "similar": str(self.similar)}
+
+    @property
+    def source(self) -> str:
+        """Where the tables come from."""
+        return getattr(self.tables, "source", "")
+
     def source_table(self, spec: SourceSpec) -> DataFrame:
         return self.tables.table(spec.table_name, spec.database)
 
@@ -103,7 +117,7 @@ def match_all_sources(run: Run, records: dict[str, DataFrame] | None = None) ->
         recs = (records or {}).get(spec.table_name)
         if recs is None:
             recs = run.records(spec)
-        parts.append(matching.match_source(recs, rules, spec, run.aliases))
+        parts.append(matching.match_source(recs, rules, spec, run.aliases, run.similar))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -145,7 +159,7 @@ def run_pipeline(run: Run, store: StageStore | None = None, run_id: str | None =
     schema is checked before use. With a ``store``, every computed stage is
     written as run ``run_id`` and read back for the next stage; the run's
     quarantined cohort patients and rejected records are saved beside them.
-    Returns the DataFrame of every stage computed.
+    The run is recorded as finished when its last stage is complete. Returns the DataFrame of every stage computed.
     """
     if start_at != "sources" and start_at not in STAGES:
         raise ValueError(f"unknown stage {start_at}")
@@ -173,10 +187,8 @@ def run_pipeline(run: Run, store: StageStore | None = None, run_id: str | None =
                 *EXPOSURE_COLUMNS,
                 matching.end_before_start(matches).alias("end_before_start")).distinct()
             flagged = save(flagged, "matched_records")
-            save(flagged.where("end_before_start").drop("end_before_start"),
-                 "rejected_records")
-            current = save(flagged.where(~F.col("end_before_start"))
-                           .drop("end_before_start"), "exposures")
+            for stage in ("rejected_records", "exposures"):  # both are rows of the saved table
+                current = out[stage] = flagged.where(PARTS[stage][1]).drop("end_before_start")
         else:
             current = save(matching.exposures_from_matches(matches), "exposures")
     end = order.index(stop_after)
@@ -193,6 +205,9 @@ def run_pipeline(run: Run, store: StageStore | None = None, run_id: str | None =
         current = save(build_lines(current, valid, containment), "lines")
     if end == 5:
         save(setting_stage(current, run, valid), "setting")
+    if store:
+        store.finish(run_id, out, run.source, run.options() | {
+            "containment": containment, "start_at": start_at})
     return out
 
 
@@ -201,10 +216,14 @@ def resume_pipeline(run: Run, store: StageStore, from_stage: str,
                     containment: str = "substring") -> dict[str, DataFrame]:
     """Finish a stopped run from its saved ``from_stage`` table.
 
-    The saved table (run ``saved_run_id``, else the latest saved run) is
-    checked against the stage schema; later stages are computed from it
+    The saved table is that of run ``saved_run_id``, which may have stopped after
+    that stage, else of the latest finished run over the same tables and
+    drug rules. It is checked against the stage schema; later stages are computed from it
     alone, without reading the record tables, and saved as run ``run_id``.
     """
+    saved_run_id = saved_run_id or store.latest_run(from_stage, run.source, run.options())
+    if saved_run_id is None:
+        raise FileNotFoundError(f"no finished run of stage {from_stage} over these tables and rules")
     saved = store.read(from_stage, saved_run_id)
     return run_pipeline(run, store, run_id, start_at=from_stage, saved=saved,
                         containment=containment)

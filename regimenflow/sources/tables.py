@@ -1,4 +1,7 @@
-"""Where named tables come from: a folder of Parquet files or the catalog."""
+"""Where named tables come from: a folder of Parquet files or the catalog.
+
+``source`` names the place in the records of finished runs.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +13,7 @@ class ParquetFolder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = self.source = root.rstrip("/")
 
     def table(self, name: str, database: str | None = None) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}.parquet")
@@ -22,6 +25,7 @@ class CatalogTables:
     def __init__(self, spark: SparkSession, default_database: str | None = None):
         self.spark = spark
         self.default_database = default_database
+        self.source = f"catalog:{default_database or ''}"
 
     def table(self, name: str, database: str | None = None) -> DataFrame:
         db = database or self.default_database

@@ -59,6 +59,14 @@ def test_long_wildcard_rule(spark):
     assert [r[0] for r in df.select(regimen_matches(F.col("v"), rule)).collect()] == [True, False, False, False]
 
 
+def test_twelve_wildcard_items_pair_up(spark):
+    rule = ",".join([f"D{i}%" for i in range(9)] + ["%X", "%", "%"])
+    fits = ["D0", "D1a", "D2", "D3", "D4", "D5", "D6", "D7", "D8", "D8X", "other", "more"]
+    df = spark.createDataFrame([(",".join(v),) for v in (
+        fits, fits[::-1], fits[1:] + ["D1b"], fits[:9] + ["D9X", "D8", "D8"], fits[:-1], fits[:9] + ["a", "b", "c"])], "v string")
+    assert [r[0] for r in df.select(regimen_matches(F.col("v"), rule)).collect()] == [True, True, False, True, False, False]
+
+
 def test_unknown_class_fails_a_count(spark):
     bad = spark.createDataFrame([("X", "Unheard", 3)], "upd_name string, class string, days_sup int")
     with pytest.raises(Exception, match="unknown treatment class"):
