@@ -3,7 +3,8 @@
 Tables here grow by loads: each load is appended as a ``load_id=<id>``
 partition and nothing already written is rewritten or deleted.
 
-* Exposures are a set, so a merge appends only rows not yet present; a
+* Exposures are a set, kept in buckets of patients. A merge appends only rows
+  not yet present and reads only the buckets of its own patients; a
   repeated merge of the same late rows appends nothing.
 * Lines belong to patients: a refresh appends the recomputed lines of the
   patients touched by late records together with the list of those
@@ -19,12 +20,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..columns import EXPOSURE_COLUMNS, PATIENT
+from ..columns import EXPOSURE_COLUMNS, EXPOSURES_SCHEMA, PATIENT
 from ..sources.stages import new_run_id
 from .pipeline import Run, run_pipeline
 
 LOAD = "load_id"
 
+#: Partition column of exposures, and the number of its values. Every load writes
+#: a file per bucket that it touches, so more buckets suit large tables with small loads.
+BUCKET = "patient_bucket"
+BUCKETS = 64
+
 
 def append_load(df: DataFrame, path: str, load_id: str) -> None:
     """Append ``df`` as load ``load_id`` of the table at ``path``."""
@@ -37,6 +43,39 @@ def read_loads(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.option("basePath", path).parquet(path)
 
 
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64(PATIENT), F.lit(BUCKETS)).cast("int")
+
+
+def create_exposures(spark: SparkSession, path: str, schema=EXPOSURES_SCHEMA) -> None:
+    """An exposures table without rows at ``path``, unless there is one."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/{LOAD}=empty/{BUCKET}=-1")
+
+
+def append_exposures(exposures: DataFrame, path: str, load_id: str) -> None:
+    """Append exposures as load ``load_id``, in buckets of patients.
+
+    The rows are dealt out so that small buckets share a task and a large one is split.
+    """
+    rows = exposures.select(*EXPOSURE_COLUMNS, _bucket().alias(BUCKET)).hint("rebalance", F.col(BUCKET))
+    rows.write.mode("append").partitionBy(BUCKET).parquet(f"{path}/{LOAD}={load_id}")
+
+
+def exposures_of(spark: SparkSession, path: str, patients: DataFrame) -> DataFrame:
+    """Saved exposures of ``patients``, read from their buckets alone.
+
+    At most ``BUCKETS`` numbers reach the driver. ``patients`` is read twice.
+    """
+    touched = [r[0] for r in patients.select(_bucket()).distinct().collect()]
+    saved = read_loads(spark, path).where(F.col(BUCKET).isin(touched)).select(*EXPOSURE_COLUMNS)
+    return saved.join(patients.select(PATIENT).distinct(), PATIENT, "left_semi").select(*EXPOSURE_COLUMNS)
+
+
+def read_exposures(spark: SparkSession, path: str) -> DataFrame:
+    """All exposures merged so far."""
+    return read_loads(spark, path).select(*EXPOSURE_COLUMNS)
+
+
 def _null_safe_keys(left: DataFrame, right: DataFrame, cols) -> F.Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
@@ -45,17 +84,14 @@ def merge_exposures(spark: SparkSession, path: str, new_exposures: DataFrame,
                     load_id: str) -> DataFrame:
     """Merge exposures into the table at ``path``; return the patients that gained rows.
 
-    Only rows absent from the table are appended. The comparison first
-    narrows the table to the patients in ``new_exposures``, so a merge reads
-    the touched patients' rows rather than shuffling the whole table.
+    Only rows absent from the table are appended.
     """
-    incoming = new_exposures.select(*EXPOSURE_COLUMNS).distinct()
-    existing = read_loads(spark, path).select(*EXPOSURE_COLUMNS)
-    touched = incoming.select(PATIENT).distinct()
-    existing = existing.join(touched, PATIENT, "left_semi")
+    incoming = new_exposures.select(*EXPOSURE_COLUMNS).distinct().persist()
+    existing = exposures_of(spark, path, incoming)
     fresh = incoming.join(existing, _null_safe_keys(incoming, existing, EXPOSURE_COLUMNS),
                           "left_anti")
-    append_load(fresh, path, load_id)
+    append_exposures(fresh, path, load_id)
+    incoming.unpersist()
     gained = read_loads(spark, path).where(F.col(LOAD) == load_id).select(PATIENT).distinct()
     append_load(gained, path + "_changes", load_id)
     return gained
@@ -74,14 +110,21 @@ def replace_patients(path: str, rows: DataFrame, patients: DataFrame, load_id: s
     append_load(patients.select(PATIENT).distinct(), path + "_patients", version)
 
 
-def refresh_lines(run: Run, path: str, patients: DataFrame, load_id: str) -> None:
+def refresh_lines(run: Run, path: str, patients: DataFrame, load_id: str,
+                  exposures: str | None = None) -> None:
     """Recompute the lines of ``patients`` from all their records and replace them at ``path``.
 
-    ``patients`` is read several times, so give a saved table.
+    With ``exposures``, the path of a merged exposures table, only these patients'
+    buckets of it are read in place of the record tables. ``patients`` is read
+    several times, so give a saved table.
     """
     touched = patients.select(PATIENT).distinct()
-    redone = run_pipeline(replace(run, only=touched), stop_after="lines")["lines"]
-    replace_patients(path, redone, touched, load_id)
+    if exposures is None:
+        redone = run_pipeline(replace(run, only=touched), stop_after="lines")
+    else:
+        redone = run_pipeline(run, start_at="exposures", stop_after="lines",
+                              saved=exposures_of(patients.sparkSession, exposures, touched))
+    replace_patients(path, redone["lines"], touched, load_id)
 
 
 def current_rows(spark: SparkSession, path: str) -> DataFrame:

@@ -2,15 +2,15 @@
 
 Claim files are read as a stream with a declared schema. Each micro-batch is
 matched to drug codes and merged into the exposures table, which takes only
-rows that it lacks. Records that end before they start are kept. So a re-sent or late claim, or a batch repeated after a
-failure, adds nothing, and the stream itself keeps no state beyond its progress.
+rows that it lacks. Records that end before they start are kept. So a re-sent or
+late claim, or a batch repeated after a failure, adds nothing, and the stream
+itself keeps no state beyond its progress.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..columns import EXPOSURES_SCHEMA
 from ..operators.matching import match_source
 from ..plans import incremental
 from ..settings import SourceSpec
@@ -28,7 +28,7 @@ def run_exposure_stream(spark: SparkSession, source_dir: str, schema, rules: Dat
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    spark.createDataFrame([], EXPOSURES_SCHEMA).write.mode("ignore").parquet(f"{sink}/{incremental.LOAD}=empty")
+    incremental.create_exposures(spark, sink)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         matches = match_source(source_records(batch, spec, distinct=True), rules, spec)
@@ -41,4 +41,4 @@ def run_exposure_stream(spark: SparkSession, source_dir: str, schema, rules: Dat
 
 def read_exposure_sink(spark: SparkSession, sink: str) -> DataFrame:
     """The exposures merged by the stream so far."""
-    return incremental.read_loads(spark, sink).drop(incremental.LOAD)
+    return incremental.read_exposures(spark, sink)
