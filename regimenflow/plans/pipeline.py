@@ -181,6 +181,8 @@ def run_pipeline(run: Run, store: StageStore | None = None, run_id: str | None =
     begin = order.index(start_at)
     current = None if start_at == "sources" else check_schema(saved, start_at)
     if begin < 1:
+        if store and run.similar:
+            save(matching.invalid_codes(run.rules()), "invalid_codes")
         matches = match_all_sources(run)
         if store:
             flagged = matches.select(
