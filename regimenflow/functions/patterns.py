@@ -80,6 +80,15 @@ def is_similar_pattern(code: str) -> bool:
     return re.search(r"[][%_|*+?(){}\\]", code) is not None
 
 
+def fixed_beginning(code: str, similar: bool = False) -> str:
+    """Letters and digits that every value matching a code pattern starts with."""
+    if similar and "|" in re.sub(r"\([^()]*\)", "", code):
+        return ""
+    fixed = re.match(r"[A-Za-z0-9]*", code)[0]
+    may_repeat = similar and code[len(fixed):len(fixed) + 1] in tuple("*+?{")
+    return fixed[:-1] if may_repeat else fixed
+
+
 def item_regex(item: str) -> str:
     """Anchored regex for one list item: ``_`` one character, ``%`` any run."""
     return "^(?s:" + "".join({"_": ".", "%": ".*"}.get(ch) or _escape_char(ch) for ch in item) + ")$"

@@ -8,12 +8,14 @@ the drug's grace period and categories.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..columns import EXPOSURE_COLUMNS, PATIENT
-from ..functions.patterns import code_regex, is_code_pattern, is_similar_pattern, similar_regex
+from ..functions.patterns import code_regex, fixed_beginning, is_code_pattern, is_similar_pattern, similar_regex
 from ..settings import NOT_SUPPLIED, SourceSpec, collect_bounded
 
 # Grace period as a multiple of days supply, per treatment class
@@ -35,8 +37,11 @@ _RULE_TYPE = T.StructType([
 ])
 
 # Up to this many patterns or names are compiled into the plan and tested on every
-# record. A longer list is tested once on each distinct value.
-COMPILED_RULES = 5_000
+# record. Those of a longer list are found by a fragment of theirs: the fixed beginning of
+# a code, or the first letters of a name. Only distinct values with that fragment are tested.
+COMPILED_RULES = 1_000
+CODE_FRAGMENT = 8
+NAME_FRAGMENT = 5
 
 
 def drug_code_sets(codes: DataFrame) -> DataFrame:
@@ -120,18 +125,28 @@ def _rule_key(r) -> tuple:
     return tuple("" if v is None else str(v) for v in r)
 
 
-def _rules_of_values(records: DataFrame, listed: list[tuple], fits) -> DataFrame:
-    """Each distinct ``value`` that a listed (needle, pattern, rule) fits, with its rules ``_fitted``.
+def _rules_of_values(records: DataFrame, listed: list[tuple], fragments: F.Column, fits: F.Column) -> DataFrame:
+    """Each distinct ``value`` that a listed (fragment, needle, pattern, rule) fits, with its rules ``_fitted``.
 
-    The list is one array, bounded like all settings, that every task reads.
+    ``fragments`` are those of a value. The list is broadcast: it is bounded like all settings.
     """
-    entry = T.StructType([T.StructField("needle", T.StringType()), T.StructField("pattern", T.StringType()),
-                          T.StructField("rule", _RULE_TYPE)])
-    schema = T.StructType([T.StructField("listed", T.ArrayType(entry))])
-    table = records.sparkSession.createDataFrame([(listed,)], schema).scalar()
-    found = F.array_distinct(F.transform(F.filter("listed", fits), lambda r: r["rule"]))
-    return (records.select("value").distinct().withColumn("listed", table)
-            .select("value", found.alias("_fitted")).where(F.size("_fitted") > 0))
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("fragment", "needle", "pattern")]
+                          + [T.StructField("rule", _RULE_TYPE)])
+    table = F.broadcast(records.sparkSession.createDataFrame(listed, schema))
+    return (records.select("value").distinct().withColumn("fragment", F.explode(F.array_distinct(fragments)))
+            .join(table, "fragment").where(fits)
+            .groupBy("value").agg(F.collect_set("rule").alias("_fitted")))
+
+
+def _name_fragment(name: str) -> str:
+    """The first letters of a name, or of the longest fixed part of a free-text pattern."""
+    return max(re.split("[%_]", name), key=len)[:NAME_FRAGMENT]
+
+
+def _name_fragments(text: F.Column, lengths: set[int]) -> F.Column:
+    """All runs of these lengths in ``text``."""
+    return F.concat(*(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))"), F.lit(1)) if n else F.array(F.lit(""))
+                      for n in sorted(lengths)))
 
 
 def match_by_code(records: DataFrame, rules: DataFrame, similar: bool = False) -> DataFrame:
@@ -164,7 +179,7 @@ def match_by_code(records: DataFrame, rules: DataFrame, similar: bool = False) -
             is_pattern, regex = is_similar_pattern(r["code"]), similar_regex(r["code"])
         if is_pattern:
             if regex:
-                patterns.add((regex, rule))
+                patterns.add((regex, rule, fixed_beginning(r["code"], similar)[:CODE_FRAGMENT]))
         else:
             literal.setdefault(r["code"], set()).add(rule)
     literal_schema = T.StructType([T.StructField("_code", T.StringType()),
@@ -174,15 +189,17 @@ def match_by_code(records: DataFrame, rules: DataFrame, similar: bool = False) -
     joined = records.join(F.broadcast(literal_table), records["value"] == F.col("_code"), "left")
     hits = F.coalesce(F.col("_literal_rules"), F.array().cast(T.ArrayType(_RULE_TYPE)))
     if len(patterns) > COMPILED_RULES:
-        fitted = _rules_of_values(records, [(None, regex, rule) for regex, rule in patterns],
-                                  lambda r: F.rlike("value", r["pattern"]))
+        fitted = _rules_of_values(
+            records, [(fixed, None, regex, rule) for regex, rule, fixed in patterns],
+            F.array(*(F.left("value", F.lit(n)) for n in sorted({len(fixed) for _, _, fixed in patterns}))),
+            F.rlike("value", "pattern"))
         joined = joined.join(fitted.withColumnRenamed("value", "_value"), F.col("value") == F.col("_value"), "left")
         hits = F.concat(hits, F.coalesce("_fitted", F.array().cast(T.ArrayType(_RULE_TYPE))))
     elif patterns:
         names = _RULE_TYPE.fieldNames()
         by_pattern = F.array_compact(F.array(*[
             F.when(F.col("value").rlike(regex), _rule_struct(dict(zip(names, rule))))
-            for regex, rule in sorted(patterns, key=lambda p: (p[0], _rule_key(p[1])))]))
+            for regex, rule, _ in sorted(patterns, key=lambda p: (p[0], _rule_key(p[1])))]))
         hits = F.concat(hits, by_pattern)
     matched = (joined.select(*records.columns, F.explode(hits).alias("rule"))
                .select(*records.columns, "rule.*"))
@@ -224,10 +241,10 @@ def match_by_description(records: DataFrame, rules: DataFrame,
                                 for f in _RULE_TYPE.fields]))
     text = F.lower(F.col("value"))
     if len(needles) + len(patterns) > COMPILED_RULES:
-        listed = [(needle, None, rule) for needle, rule in needles]
-        listed += [(None, alias.replace("\\", "\\\\"), rule) for alias, rule in patterns]
-        fitted = _rules_of_values(records, listed, lambda r: F.contains(text, r["needle"])
-                                  | F.like(text, r["pattern"]))
+        listed = [(needle[:NAME_FRAGMENT], needle, None, rule) for needle, rule in needles]
+        listed += [(_name_fragment(alias), None, alias.replace("\\", "\\\\"), rule) for alias, rule in patterns]
+        fitted = _rules_of_values(records, listed, _name_fragments(text, {len(r[0]) for r in listed}),
+                                  F.contains(text, "needle") | F.like(text, "pattern"))
         return _exposure_rows(records.join(fitted, "value")
                               .select(*records.columns, F.explode("_fitted").alias("rule"))
                               .select(*records.columns, "rule.*"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from regimenflow.functions.patterns import fixed_beginning
 from regimenflow.operators import matching
 
 RULES = ("code string, vocabulary string, upd_name string, grace_period int, category string, "
@@ -32,3 +33,19 @@ def test_names(spark, monkeypatch, limit):
                      ["take Alpha daily", "BETA and alpha", "Brandy 5", "a_b", "axb", None],
                      [("%ALPHA%", "Alpha"), ("%BETA%", "Beta"), ("brand_ %", "Beta"), ("%A_B%", "a_b")], True)
     assert found == [(0, "Alpha"), (1, "Alpha"), (1, "Beta"), (2, "Beta"), (3, "a_b")]
+
+
+def test_fifty_thousand_patterns_and_names(spark):
+    values = [f"{i:05d}x" for i in range(0, 50_000, 25)] + ["00001", "y"]
+    found = _matches(spark, matching.match_by_code, values, [(f"{i:05d}_", f"D{i}") for i in range(50_000)] + [("%x", "ALL")])
+    assert found == sorted([(k, f"D{25 * k}") for k in range(2_000)] + [(k, "ALL") for k in range(2_000)])
+    texts = [f"take drug{i:05d} and DRUG{i + 1:05d}" for i in range(0, 49_000, 70)] + ["x" * 10_000 + "drug00007"]
+    found = _matches(spark, matching.match_by_description, texts, [(f"%DRUG{i:05d}%", f"Drug{i:05d}") for i in range(50_000)])
+    assert found == sorted([(k, f"Drug{70 * k + more:05d}") for k in range(700) for more in (0, 1)] + [(700, "Drug00007")])
+
+
+@pytest.mark.parametrize("code, similar, fixed", [
+    ("J12_", False, "J12"), ("(J|K)1", False, ""), ("J1(2|3)%", True, "J1"), ("J12*", True, "J1"), ("J1|K2", True, ""),
+    ("J1((2|3)|4)", True, ""), ("%", False, "")])
+def test_fixed_beginnings(code, similar, fixed):
+    assert fixed_beginning(code, similar) == fixed
