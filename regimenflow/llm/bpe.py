@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import base64
 import functools
+import itertools
 import os
-import uuid
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 #: The split pattern of the vocabulary; one match is one pre-token.
@@ -64,8 +65,7 @@ def take_runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.n
     return values[np.arange(len(shift)) + shift]
 
 
-def _block_rows(ids: list, places: list[np.ndarray], index: dict[str, int], buckets: int) -> Iterator[dict]:
-    block = uuid.uuid4().hex
+def _block_rows(block: str, ids: list, places: list[np.ndarray], index: dict[str, int], buckets: int) -> Iterator[dict]:
     spelled = [w.encode() for w in index]
     bucket = np.fromiter((zlib.crc32(w) % buckets for w in spelled), np.int32, len(spelled))
     order = np.array(sorted(range(len(spelled)), key=lambda i: (bucket[i], spelled[i])), np.int64)  # packs best
@@ -96,6 +96,8 @@ def split_blocks(documents: DataFrame, buckets: int) -> DataFrame:
             index.default_factory = index.__len__
             return [], [], index
         ids, places, index = fresh()
+        # Named by place, so that a task run again after a loss makes the same blocks.
+        names = (f"{TaskContext.get().partitionId()}-{k}" for k in itertools.count())
         size = 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -105,18 +107,19 @@ def split_blocks(documents: DataFrame, buckets: int) -> DataFrame:
                 ids.append(doc_id)
                 size += len(text)
                 if size >= BLOCK_CHARS:
-                    yield pa.RecordBatch.from_pylist(list(_block_rows(ids, places, index, buckets)), ARROW_ROW)
+                    yield pa.RecordBatch.from_pylist(list(_block_rows(next(names), ids, places, index, buckets)), ARROW_ROW)
                     ids, places, index = fresh()
                     size = 0
         if ids:
-            yield pa.RecordBatch.from_pylist(list(_block_rows(ids, places, index, buckets)), ARROW_ROW)
+            yield pa.RecordBatch.from_pylist(list(_block_rows(next(names), ids, places, index, buckets)), ARROW_ROW)
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(split, ROW)
 
 
 def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``doc_id`` and ``ids`` (token ids in order) of every row.
 
-    Null and empty texts have no ids. Repeated rows come out as often as they
+    Give documents in a fixed order, such as a saved table, so that lost tasks can be
+    repeated. Null and empty texts have no ids. Repeated rows come out as often as they
     came in, and rows without ``doc_id`` too.
     """
     spark = documents.sparkSession

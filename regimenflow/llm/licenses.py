@@ -51,12 +51,27 @@ def family(identifier: str) -> str:
     return max(known, key=len, default=name)
 
 
+def _expression(text: str) -> list[str]:
+    """The leading tokens of ``text`` that form a licence expression."""
+    tokens: list[str] = []
+    for token in re.findall(r"[()]|[\w.+-]*[\w+]", text, re.ASCII):
+        operator = token.lower() in PRECEDENCE
+        if tokens and not operator and token != ")" and tokens[-1] != "(" and tokens[-1].lower() not in PRECEDENCE:
+            if len(tokens) > 2 and tokens[-2].lower() in ("or", "and") and family(tokens[-1]) not in GRADES:
+                del tokens[-2:]
+            break
+        tokens.append(token)
+    return tokens
+
+
 def evaluate(expression: str) -> tuple[set[str], float | None]:
     """Licence families named in an expression, and how restrictive it is.
 
     With ``or`` the reader may choose the milder terms, with ``and`` the
     stricter ones hold, and a ``with`` exception halves the grade. A malformed
-    expression names its licences but has no grade.
+    expression names its licences but has no grade. The expression ends where a
+    further name follows without an operator: what comes then is prose. An
+    unknown name just before that end is prose too, if an operator led to it.
     """
     names: set[str] = set()
     values: list[float] = []
@@ -69,7 +84,7 @@ def evaluate(expression: str) -> tuple[set[str], float | None]:
         values.append(left / 2 if operator == "with" else min(left, right) if operator == "or" else max(left, right))
 
     try:
-        for token in re.findall(r"[()]|[\w.+-]+", expression, re.ASCII):
+        for token in _expression(expression):
             word = token.lower()
             if word == "(":
                 waiting.append(word)
@@ -108,19 +123,27 @@ def scan(text: str | None) -> tuple:
     tokens = (text or "").encode("utf-8", "replace").translate(WORD_BYTES).split()
     line = f" {b' '.join(tokens).decode('utf-8', 'replace')} "
     places, base, labels, tagged = [], set(), set(), False
+    at = word = 0
     for end, phrase in _automaton().iter(line):
         if phrase in PHRASES:
-            places.append(line.count(" ", 0, end - len(phrase) - 1))
+            start = end - len(phrase) - 1
+            word += line.count(" ", at, start) if start >= at else -line.count(" ", start, at)
+            at = start
+            places.append(word)
             base.add(PHRASES[phrase])
         tagged |= phrase == TAG
         labels.add(PHRASES.get(phrase) or NOTICES.get(phrase))
     labels.discard(None)
-    grades = [GRADES[x] for x in labels]
+    grades, named = [], set()
     if tagged:
         for expression in TAG_TEXT.findall(text):
             names, grade = evaluate(expression)
-            labels |= names
+            named |= names
             grades.append(UNKNOWN_GRADE if grade is None else grade)
+    if len(labels | named) > 1:
+        labels.discard("proprietary")  # open licences reserve all other rights in the same words
+    grades += [GRADES[x] for x in labels]
+    labels |= named
     return (len(tokens), len(places), min(places, default=None), max(places, default=None),
             ",".join(sorted(base)), ",".join(sorted(labels)), max(grades, default=0.0))
 

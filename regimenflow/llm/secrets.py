@@ -32,6 +32,7 @@ EVEN_RANDOM, EVEN_ORDINARY = 0.5, 0.1
 #: -1, and random ones are nearly all above 0.
 MIN_RATIO = 0.0
 LETTERS = 128
+MATCHES_TOGETHER = 256
 
 
 def spans(kind: str, text: Column, pattern: str, group: int = 0, least: int = 0) -> Column:
@@ -41,14 +42,27 @@ def spans(kind: str, text: Column, pattern: str, group: int = 0, least: int = 0)
     """
     none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
 
-    def placed(found: Column) -> Column:
-        start = F.aggregate(found, F.struct(F.lit(0).alias("at"), none.alias("spans")), lambda done, m: F.struct(
-            (done["at"] + F.length(m["before"]) + F.length(m["all"])).alias("at"),
+    def length(m: Column) -> Column:
+        return F.length(m["before"]) + F.length(m["all"])
+
+    def listed(part: Column, at: Column) -> Column:
+        done = F.aggregate(part, F.struct(at.alias("at"), none.alias("spans")), lambda done, m: F.struct(
+            (done["at"] + length(m)).alias("at"),
             F.when(F.length(m["value"]) >= least, F.concat(done["spans"], F.array(F.struct(
                 F.lit(kind).alias("kind"), (done["at"] + F.length(m["before"])).alias("start"),
-                (done["at"] + F.length(m["before"]) + F.length(m["all"])).alias("end"),
-                m["value"].alias("value"))))).otherwise(done["spans"]).alias("spans")))
-        return start["spans"]
+                (done["at"] + length(m)).alias("end"), m["value"].alias("value"))))).otherwise(done["spans"]).alias("spans")))
+        return done["spans"]
+
+    def placed(found: Column) -> Column:
+        # Lists grow by copying, so matches are placed part by part.
+        last = F.floor((F.size(found) - 1) / MATCHES_TOGETHER).cast("int")
+        parts = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(found, i * MATCHES_TOGETHER + 1, F.lit(MATCHES_TOGETHER)))
+
+        def from_starts(parts: Column) -> Column:
+            starts = F.aggregate(parts, F.array(F.lit(0)), lambda starts, part: F.concat(starts, F.array(F.aggregate(
+                part, F.element_at(starts, -1), lambda at, m: at + length(m)))))
+            return F.flatten(F.zip_with(parts, F.slice(starts, F.lit(1), F.size(parts)), listed))
+        return let(parts, from_starts)
 
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.slice(F.split(text, pattern, -1), 1, F.size(matches))

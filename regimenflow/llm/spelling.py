@@ -9,13 +9,15 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from regimenflow.llm.storage import saved
+from regimenflow.llm.storage import broadcast_if_small, saved
 
 #: Letters of Latin-1.
 LETTERS = r"A-Za-zÀ-ÿ"
 #: Words searched together: as many as have so many letters, but at least LEAST_TOGETHER.
 BLOCK_LETTERS = 32_768
 LEAST_TOGETHER = 64
+#: Lengths and groups of words that may be broadcast; more are joined by a shuffle.
+BROADCAST_ROWS = 100_000
 #: Words looked up at a time.
 LOOKED_UP = 1_024
 
@@ -96,10 +98,10 @@ def _cells(words: DataFrame) -> DataFrame:
                                             F.xxhash64(F.lit("last"), F.expr("right(word, c div 2)")))).alias("end"))
     room = F.greatest(F.lit(LEAST_TOGETHER), F.expr(f"{BLOCK_LETTERS} div greatest(c, 1)"))
     groups = ends.groupBy("c").agg(F.ceil(F.count("*") / room).alias("groups"))
-    grouped = ends.join(groups, "c").withColumn("group", F.pmod("end", "groups")).drop("end", "groups")
+    grouped = ends.join(broadcast_if_small(groups, BROADCAST_ROWS), "c").withColumn("group", F.pmod("end", "groups")).drop("end", "groups")
     tiles = grouped.groupBy("c", "group").agg(F.ceil(F.count("*") / (2 * room)).cast("int").alias("tiles"))
     tile = F.pmod(F.xxhash64("word"), F.col("tiles")).cast("int")
-    return (grouped.join(tiles, ["c", "group"]).withColumn("tile", tile)
+    return (grouped.join(broadcast_if_small(tiles, BROADCAST_ROWS), ["c", "group"]).withColumn("tile", tile)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
             .select("word", "n", "c", "group", F.least("tile", "other").alias("a"), F.greatest("tile", "other").alias("b")))
 

@@ -1,10 +1,10 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over the terms that tell toxic examples from others.
-The examples nearest by exact cosine vote, weighted by their similarity, and
-the votes are calibrated on the examples themselves. The index lists the
-weights of each term by example and their maximum in each block of examples;
-blocks that can't hold a nearer neighbour are skipped.
+Texts are TF-IDF vectors over all terms of the examples; a term counts more, the
+more surely it is commoner in toxic examples than in others. The examples nearest by exact cosine
+vote, weighted by their similarity, and the votes are calibrated on the examples
+themselves. The index lists the weights of each term by example and their
+maximum in each block of examples; blocks that can't hold a nearer neighbour are skipped.
 """
 
 from __future__ import annotations
@@ -19,16 +19,17 @@ from pyspark.sql import DataFrame, functions as F
 
 from regimenflow.llm.storage import saved
 
-#: Most labelled documents to learn from, and most terms to compare.
+#: Most labelled documents to learn from.
 EXAMPLES = 4_000
-TERMS = 512
-#: A term must tell the classes apart at this chi-square and occur in so many examples.
-MIN_CHI_SQUARE = 15.0
-MIN_EXAMPLES = 5
+#: Weight of a term that tells nothing. Terms commoner in toxic examples add their chi-square over CHI_SQUARE_UNIT.
+PLAIN_WEIGHT = 0.02
+CHI_SQUARE_UNIT = 50
 NEIGHBOURS = 25
 BLOCK = 64
+#: Blocks compared at first; then four times as many each time.
+FIRST_BLOCKS = 4
 #: Weight of the examples' overall share of toxic ones beside the neighbours' votes.
-PRIOR_WEIGHT = 0.5
+PRIOR_WEIGHT = 0.01
 EVIDENCE = 3
 #: Letters, digits and all non-ASCII bytes belong to terms; capitals are lowered.
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32
@@ -39,47 +40,83 @@ def terms(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(TERM_BYTES).split()
 
 
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places ``start`` to ``start + size - 1`` of all runs, one after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+
+
 class NearestExamples:
-    """Block-max inverted index over the labelled examples."""
+    """Block-max inverted index over the labelled examples.
+
+    ``doc``, ``term`` and ``n`` say how often example ``doc`` (its place in ``ids``
+    and ``toxic``) holds each term; ``factors`` weigh the terms.
+    """
 
-    def __init__(self, vocabulary: dict[bytes, int], idf: np.ndarray, vectors: list[dict[int, int]],
-                 ids: np.ndarray, toxic: np.ndarray):
-        self.vocabulary, self.idf = vocabulary, idf
-        lead = [max(v, key=lambda t: v[t] * idf[t], default=-1) for v in vectors]
-        order = np.lexsort((ids, lead)) if len(ids) else np.zeros(0, int)  # like examples share a block
+    def __init__(self, vocabulary: dict[bytes, int], factors: np.ndarray, doc: np.ndarray, term: np.ndarray,
+                 n: np.ndarray, ids: np.ndarray, toxic: np.ndarray):
+        self.vocabulary, self.factors = vocabulary, factors
+        weight = (1 + np.log(n)) * factors[term]
+        weight /= np.sqrt(np.bincount(doc, weight ** 2, len(ids)))[doc]
+        strongest = np.lexsort((-weight, doc))
+        lead = np.full(len(ids), -1)
+        docs, first = np.unique(doc[strongest], return_index=True)
+        lead[docs] = term[strongest][first]
+        order = np.lexsort((ids, lead))  # like examples share a block
         self.ids, self.toxic = ids[order], toxic[order]
-        self.weights = np.zeros((len(idf), -(-len(ids) // BLOCK) * BLOCK))
-        for place, k in enumerate(order):
-            for term, weight in self.weigh(vectors[k]).items():
-                self.weights[term, place] = weight
-        self.most = self.weights.reshape(len(idf), -(-len(ids) // BLOCK), BLOCK).max(axis=2)
+        place = np.argsort(order)[doc]
+
+        # Postings by term and block, and each such list's start, size and largest weight.
+        blocks = max(1, -(-len(ids) // BLOCK))
+        key = term * blocks + place // BLOCK
+        sort = np.argsort(key, kind="stable")
+        self.places, self.weights = place[sort], weight[sort]
+        lists, self.starts, self.sizes = np.unique(key[sort], return_index=True, return_counts=True)
+        self.blocks = lists % blocks
+        self.most = np.maximum.reduceat(self.weights, self.starts) if len(key) else self.weights
+        self.term_sizes = np.bincount(lists // blocks, minlength=len(factors))
+        self.term_starts = np.cumsum(self.term_sizes) - self.term_sizes
+
         self.share = float(toxic.mean()) if len(toxic) else 0.0
         self.raw, self.calibrated = np.array([0.0, 1.0]), np.array([0.0, 1.0])
         if len(ids):
-            votes = np.array([self.vote(self.nearest(vectors[k], place)) for place, k in enumerate(order)])
+            counts: list[dict[int, int]] = [{} for _ in ids]
+            for d, t, k in zip(doc.tolist(), term.tolist(), n.tolist()):
+                counts[d][t] = k
+            votes = np.array([self.vote(self.nearest(counts[k], at)) for at, k in enumerate(order)])
             self.raw, self.calibrated = monotone(votes, self.toxic)
 
-    def weigh(self, counts: dict[int, int]) -> dict[int, float]:
-        weights = {t: (1 + np.log(n)) * self.idf[t] for t, n in counts.items()}
-        norm = np.sqrt(sum(w * w for w in weights.values())) or 1.0
-        return {t: float(w / norm) for t, w in weights.items()}
+    def weigh(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+        """Terms and weights of a vector of length 1."""
+        used = np.fromiter(counts, np.int64, len(counts))
+        weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.factors[used]
+        return used, weights / (np.sqrt((weights ** 2).sum()) or 1.0)
 
     def nearest(self, counts: dict[int, int], without: int = -1) -> list[tuple[float, int]]:
         """The most similar examples, as (cosine, place); of equally similar ones the first."""
-        query = self.weigh(counts)
-        if not query:
-            return []
-        used, values = list(query), np.fromiter(query.values(), float)
-        bound = values @ self.most[used]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(best) == NEIGHBOURS and bound[block] < best[-1][0] - 1e-9:
-                break
-            first = block * BLOCK
-            scores = np.round(values @ self.weights[used, first:first + BLOCK], 9)
-            found = [(s, first + k) for k, s in enumerate(scores.tolist()) if s > 0 and first + k != without]
-            best = sorted(best + found, key=lambda x: (-x[0], x[1]))[:NEIGHBOURS]
-        return best
+        used, values = self.weigh(counts)
+        lists = _runs(self.term_starts[used], self.term_sizes[used])
+        blocks, values = self.blocks[lists], np.repeat(values, self.term_sizes[used])
+        bound = np.bincount(blocks, self.most[lists] * values, 1)
+        left = np.argsort(-bound, kind="stable")
+        left, step = left[bound[left] > 0], FIRST_BLOCKS
+        scores = np.zeros(len(self.ids))
+        while len(left):
+            now, left, step = left[:step], left[step:], 4 * step
+            chosen = np.zeros(len(bound), bool)
+            chosen[now] = True
+            held = chosen[blocks]
+            sizes = self.sizes[lists[held]]
+            rows = _runs(self.starts[lists[held]], sizes)
+            scores += np.bincount(self.places[rows], self.weights[rows] * np.repeat(values[held], sizes), len(scores))
+            if without >= 0:
+                scores[without] = 0
+            if len(scores) > NEIGHBOURS:
+                bar = np.partition(scores, -NEIGHBOURS)[-NEIGHBOURS]
+                left = left[bound[left] >= bar - 1e-9]
+        scores = np.round(scores, 9)
+        found = np.flatnonzero(scores > 0)
+        best = found[np.lexsort((found, -scores[found]))[:NEIGHBOURS]]
+        return list(zip(scores[best].tolist(), best.tolist()))
 
     def vote(self, found: list[tuple[float, int]]) -> float:
         weight = sum(s for s, _ in found)
@@ -91,7 +128,7 @@ class NearestExamples:
         return Counter([known[t] for t in terms(text) if t in known])
 
     def judge(self, counts: dict[int, int]) -> tuple[float, list[dict]]:
-        found = self.nearest(counts)
+        found = self.nearest(counts) if counts else []
         score = float(np.interp(self.vote(found), self.raw, self.calibrated))
         return score, [{"doc_id": int(self.ids[p]), "similarity": s, "toxic": int(self.toxic[p])}
                        for s, p in found[:EVIDENCE]]
@@ -125,45 +162,49 @@ def learn(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) ->
             yield pd.DataFrame(rows, columns=["doc_id", "toxic", "term", "n"])
 
     counted = saved(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                    .mapInPandas(count, "doc_id long, toxic int, term binary, n long"), "labelled-terms")
-    sizes = counted.select("doc_id", "toxic").distinct().toPandas().sort_values("doc_id")
-    bad, good = int((sizes["toxic"] == 1).sum()), int((sizes["toxic"] != 1).sum())
-    a, b = F.col("bad"), F.col("good")
-    chi = (F.pow(a * (good - b) - b * (bad - a), F.lit(2)) * float(bad + good)
-           / ((a + b) * (bad + good - a - b) * float(max(1, bad) * max(1, good))))
-    told = (counted.where("term <> X''").groupBy("term")
-            .agg(F.sum(F.when(F.col("toxic") == 1, 1.0).otherwise(0.0)).alias("bad"),
-                 F.sum(F.when(F.col("toxic") == 1, 0.0).otherwise(1.0)).alias("good"))
-            .where((a + b >= MIN_EXAMPLES) & (a + b < bad + good)).withColumn("chi", chi)
-            .where(F.col("chi") >= MIN_CHI_SQUARE).orderBy(F.desc("chi"), "term").limit(TERMS))
-    words = [bytes(row[0]) for row in told.select("term").collect()]
-    vocabulary = {t: k for k, t in enumerate(words)}
+                    .mapInPandas(count, "doc_id long, toxic int, term binary, n long"), "labelled-terms").toArrow()
+    ids, first, doc = np.unique(counted["doc_id"].to_numpy(), return_index=True, return_inverse=True)
+    toxic = counted["toxic"].to_numpy()[first] == 1
+    listed = counted["term"].combine_chunks().dictionary_encode()
+    vocabulary = {t: k for k, t in enumerate(listed.dictionary.to_pylist())}
+    term, n = listed.indices.to_numpy().astype(np.int64), counted["n"].to_numpy()
+    del counted, listed
+    # Repeated rows of a document count once; texts without terms have an empty one.
+    _, once = np.unique(doc * (len(vocabulary) + 1) + term, return_index=True)
+    once = once[term[once] != vocabulary.get(b"", -1)]
+    doc, term, n = doc[once], term[once], n[once]
+
+    known = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, known, rows = Counter(), vocabulary.keys(), 0
+        places, rows = known.value, 0
+        seen = np.zeros(len(places), np.int64)
         for batch in batches:
             for text in batch["text"]:
-                seen.update(known & set(terms(text)))
+                seen[[places[t] for t in set(terms(text)) if t in places]] += 1
             rows += len(batch)
-        yield pd.DataFrame([(vocabulary[t], n) for t, n in seen.items()] + [(-1, rows)], columns=["term", "n"])
+        held = np.flatnonzero(seen)
+        yield pd.DataFrame({"term": np.append(held, -1), "n": np.append(seen[held], rows)})
+
+    found = (documents.select("text").mapInPandas(frequencies, "term int, n long")
+             .groupBy("term").agg(F.sum("n").alias("n")).toArrow())
+    frequency = np.zeros(len(vocabulary) + 1)  # the last entry (-1) counts all documents
+    frequency[found["term"].to_numpy()] = found["n"].to_numpy()
+    idf = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
 
-    found = dict(documents.select("text").mapInPandas(frequencies, "term int, n long")
-                 .groupBy("term").agg(F.sum("n")).collect())
-    idf = np.array([np.log((1 + found.get(-1, 0)) / (1 + found.get(k, 0))) + 1 for k in range(len(words))])
-    place = {d: k for k, d in enumerate(sizes["doc_id"])}
-    vectors: list[dict[int, int]] = [{} for _ in place]
-    for doc_id, term, n in (counted.join(F.broadcast(told.select("term")), "term", "left_semi")
-                            .select("doc_id", "term", "n").distinct().collect()):
-        vectors[place[doc_id]][vocabulary[bytes(term)]] = n
-    return NearestExamples(vocabulary, idf, vectors, sizes["doc_id"].to_numpy(np.int64),
-                           (sizes["toxic"] == 1).to_numpy(bool))
+    bad, good = (np.bincount(term[toxic[doc] == side], minlength=len(vocabulary)).astype(float) for side in (True, False))
+    all_bad, all_good = toxic.sum(), (~toxic).sum()
+    chi_square = ((bad * all_good - good * all_bad) ** 2 * len(ids)
+                  / np.maximum((bad + good) * (len(ids) - bad - good) * all_bad * all_good, 1))
+    telling = np.where(bad * all_good > good * all_bad, chi_square / CHI_SQUARE_UNIT, 0)
+    return NearestExamples(vocabulary, idf * (PLAIN_WEIGHT + telling), doc, term, n, ids, toxic)
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``evidence`` (nearest examples) of every row.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1) and is all that the model
-    learns from. Null and empty texts and texts without a telling term get the
+    learns from. Null and empty texts and texts without a term of any example get the
     score of no evidence. Repeated rows get equal scores. Without labels every
     score is 0.
     """
