@@ -31,7 +31,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Rule figures, likeness to trusted text and verdict of each document."""
-    return quality.score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    scored = quality.score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return scored.select(*(c for c in scored.columns if c != "likeness"), "likeness")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
