@@ -4,7 +4,8 @@ A seed is the hash of six words at fixed places within eight. Each mask leaves
 two places out, so a changed word at such a place does not hide the passage.
 Seeds of documents and benchmark items are joined, and at every alignment with
 a hit the words are compared: a stretch that is long enough and mostly equal is
-a leak, whatever stands around it. All of it runs as Spark SQL expressions.
+a leak, whatever stands around it. Items too short for a seed are looked up whole.
+All of it runs as Spark SQL expressions.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ MIN_WORDS = 13
 #: Benchmark seeds that may be broadcast (about 40 bytes each); more are joined by a shuffle.
 BROADCAST_SEEDS = 1_000_000
 SPAN = 1 + max(map(max, MASKS))
+#: Items of fewer words are ordinary phrases and a leak only as a document's whole text.
+PHRASE_WORDS = 4
 
 
 def seeds(text: Column) -> Column:
@@ -43,6 +46,18 @@ def _placed(df: DataFrame, key: str) -> DataFrame:
     return placed.select(key, "at", F.explode(F.array(*(f"s.m{k}" for k in range(len(MASKS))))).alias("seed"))
 
 
+def _short_places(df: DataFrame, key: str, sizes: list[int], whole: bool) -> DataFrame:
+    """``key``, ``at`` and ``seed`` of all runs of ``sizes`` words; if ``whole``, only of runs that are the text."""
+    def runs(tokens: Column) -> Column:
+        def of(size: int) -> Column:
+            fits = F.size(tokens) == size if whole or size < PHRASE_WORDS else F.size(tokens) >= size
+            return F.when(fits, F.transform(F.sequence(F.lit(0), F.size(tokens) - size), lambda i: F.struct(
+                i.alias("at"), F.xxhash64(F.slice(tokens, i + 1, F.lit(size))).alias("seed")))).otherwise(
+                    F.array().cast("array<struct<at:int,seed:bigint>>"))
+        return F.concat(*map(of, sizes))
+    return df.select(key, F.inline(let(words(F.lower("text")), runs)))
+
+
 def like_stretch(same: Column) -> Column:
     """``n_equal`` and ``n_compared`` of the stretch with most equal words among those that are equal enough.
 
@@ -79,14 +94,24 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     it is negative if the item's own beginning is missing. The compared words
     are a stretch of the item, ``MIN_WORDS`` or more, of which at least four in
     five are equal; if item and document have fewer words side by side, all of
-    these. Items and texts of fewer than eight words hold no seed and never
-    match; null and empty texts neither. Repeated rows count as one document.
+    these. Items of fewer than eight words must be there word for word, those of
+    fewer than ``PHRASE_WORDS`` as the document's whole text. Null and wordless
+    texts never match. Repeated rows count as one document.
     """
+    documents, benchmark = documents.select("doc_id", "text"), benchmark.select("item_id", "text")
     items = broadcast_if_small(_placed(benchmark.where("item_id is not null"), "item_id")
                                .withColumnRenamed("at", "item_at").distinct(), BROADCAST_SEEDS)
     start = (F.col("at") - F.col("item_at")).alias("first_word")
-    hits = saved(_placed(documents.where("doc_id is not null"), "doc_id").join(items, "seed")
-                 .select("doc_id", "item_id", start).distinct(), "leak-hits")
+    owned = documents.where("doc_id is not null")
+    hits = _placed(owned, "doc_id").join(items, "seed").select("doc_id", "item_id", start)
+    size = F.size(words(F.col("text")))
+    sizes = [r[0] for r in benchmark.select(size).where(size.between(1, SPAN - 1)).distinct().collect()]
+    if sizes:
+        short = broadcast_if_small(_short_places(benchmark.where("item_id is not null"), "item_id", sizes, True)
+                                   .withColumnRenamed("at", "item_at").distinct(), BROADCAST_SEEDS)
+        hits = hits.unionByName(_short_places(owned, "doc_id", sizes, False).join(short, "seed")
+                                .select("doc_id", "item_id", start))
+    hits = saved(hits.distinct(), "leak-hits")
     item_words = benchmark.select("item_id", words(F.lower("text")).alias("item_words")).distinct()
     hit_ids = broadcast_if_small(hits.select("doc_id").distinct(), BROADCAST_SEEDS)
     doc_words = (documents.join(hit_ids, "doc_id", "left_semi")
