@@ -10,6 +10,7 @@ for it. The trees are trained on pages whose authors marked the article.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -50,6 +51,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parents, self.tags, self.names, self.pieces = [-1], ["root"], [set()], []
         self.open: list[tuple[str, int]] = [("root", 0)]
+        self.open_tags = Counter()
         self.unread = self.links = self.run = 0
         self.feed(html)
         self.close()
@@ -75,6 +77,7 @@ class Page(HTMLParser):
             number = len(self.tags) - 1
             self.run += 1
         self.open.append((tag, number))
+        self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -86,9 +89,12 @@ class Page(HTMLParser):
 
     def _end(self, tags: set, within: frozenset) -> None:
         """Close the innermost open element of ``tags``, unless one of ``within`` lies deeper."""
+        if not any(self.open_tags[tag] for tag in tags):
+            return
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k][0] in tags:
                 for tag, _ in self.open[k:]:
+                    self.open_tags[tag] -= 1
                     self.unread -= tag in UNREAD
                     self.links -= tag == "a"
                     self.run += tag in BLOCKS
@@ -260,11 +266,13 @@ def extract_text(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> Data
     becomes one space. Null and empty pages, and pages without main text, give
     an empty text. Repeated rows get equal texts. The model is learned from at
     most ``training_pages`` pages of at most ``TRAINING_CHARS`` characters,
-    chosen by hash; without any marked page, nothing speaks against an element
+    chosen by hash before any page is fetched; without any marked page, nothing speaks against an element
     and all text is kept.
     """
-    sample = (pages.where(F.length("html") <= TRAINING_CHARS).where(F.lower("html").rlike("<(article|main)[ >]"))
-              .select("html").orderBy(F.xxhash64("html"), "html").limit(training_pages))
+    marked = pages.where(F.length("html") <= TRAINING_CHARS).where(F.lower("html").rlike("<(article|main)[ >]"))
+    name = F.xxhash64("html")
+    chosen = [row[0] for row in marked.select(name.alias("name")).distinct().orderBy("name").limit(training_pages).collect()]
+    sample = pages.where(name.isin(chosen)).select("html").distinct().orderBy(name, "html").limit(training_pages)
     model = pages.sparkSession.sparkContext.broadcast(train([row[0] for row in sample.collect()]))
 
     @F.pandas_udf("string")
