@@ -9,10 +9,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from regimenflow.operators import cohort as cohort_ops
-from regimenflow.operators.episodes import build_episodes
+from regimenflow.operators.episodes import build_episodes, drug_intervals, exposure_neighbors
 from regimenflow.operators.lines import build_lines
 from regimenflow.operators.regimens import build_regimens
-from regimenflow.plans.pipeline import Run, run_pipeline
+from regimenflow.operators.setting import classify_setting
+from regimenflow.plans.pipeline import Run, local_copy, run_pipeline
 from regimenflow.sources.tables import ParquetFolder
 
 
@@ -88,6 +89,21 @@ def test_plan_has_no_python_and_no_pair_product(stages):
         assert bad not in plan, bad
 
 
+def test_tables_that_grow_with_patients_are_not_broadcast(stages):
+    exposures, valid = local_copy(stages["exposures"]), local_copy(stages["valid"])
+    eps = build_episodes(cohort_ops.restrict_to_cohort(drug_intervals(exposures), valid), distinct=True)
+    labelled = classify_setting(build_lines(build_regimens(eps), valid), valid, 1, 1)
+    assert "Broadcast" not in _plan(labelled)
+
+
+def test_distinct_intervals_are_not_grouped_again(stages):
+    intervals = cohort_ops.restrict_to_cohort(
+        drug_intervals(local_copy(stages["exposures"])), local_copy(stages["valid"]))
+    once, twice = exposure_neighbors(intervals, distinct=True), exposure_neighbors(intervals)
+    assert _plan(once).count("HashAggregate") < _plan(twice).count("HashAggregate")
+    assert once.exceptAll(twice).isEmpty() and twice.exceptAll(once).isEmpty()
+
+
 def test_record_scans_read_only_needed_columns(stages):
     plan = _plan(stages["exposures"])
     schemas = [line for line in plan.splitlines() if "rx_fills" in line]
