@@ -68,7 +68,7 @@ def exposures_of(spark: SparkSession, path: str, patients: DataFrame) -> DataFra
     """
     touched = [r[0] for r in patients.select(_bucket()).distinct().collect()]
     saved = read_loads(spark, path).where(F.col(BUCKET).isin(touched)).select(*EXPOSURE_COLUMNS)
-    return saved.join(patients.select(PATIENT).distinct(), PATIENT, "left_semi").select(*EXPOSURE_COLUMNS)
+    return saved.join(patients.select(PATIENT).distinct().hint("shuffle_hash"), PATIENT, "left_semi").select(*EXPOSURE_COLUMNS)
 
 
 def read_exposures(spark: SparkSession, path: str) -> DataFrame:
@@ -132,4 +132,4 @@ def current_rows(spark: SparkSession, path: str) -> DataFrame:
     rows = read_loads(spark, path)
     covers = read_loads(spark, path + "_patients")
     latest = covers.groupBy(PATIENT).agg(F.max(LOAD).alias(LOAD))
-    return rows.join(latest, [PATIENT, LOAD]).drop(LOAD)
+    return rows.join(latest.hint("shuffle_hash"), [PATIENT, LOAD]).drop(LOAD)
