@@ -167,6 +167,30 @@ def test_longer_lines_may_be_more_words_apart(spark):
     assert {r["doc_id"] for r in cut.where("n_removed_lines = 1 and text = ''").collect()} == want
 
 
+@pytest.mark.parametrize("compared", [0, 50])
+def test_every_line_within_the_edit_bound_goes(spark, monkeypatch, compared):
+    monkeypatch.setattr(line_dedup, "COMPARED_LINES", compared)
+    rng = random.Random(15)
+    lines = []
+    for n in (10, 15, 19, 20, 21, 29, 30, 33, 40, 44, 58, 90, 99, 120):
+        line = prose(rng, n).split()
+        edits = max(1, n // 10)
+        lines.append([f"other{k}" if k > 6 else word for k, word in enumerate(line)])  # the earliest with the same beginning
+        lines.append(line)
+        for kind in ("change", "add", "drop", "mix"):
+            changed = [*line]
+            for k in reversed(range(edits)):  # spread evenly, so that what stays equal is as short as can be
+                at = (k + 1) * n // (edits + 1)
+                what = rng.choice(("change", "add", "drop")) if kind == "mix" else kind
+                changed[at:at + (what != "add")] = [f"new{rng.randrange(10 ** 6)}"] * (what != "drop")
+            lines.append(changed)
+    want = {i for i, line in enumerate(lines) if any(
+        min(len(line), len(other)) >= 10
+        and word_edits(line, other) <= max(1, min(len(line), len(other)) // 10) for other in lines[:i])}
+    cut = line_dedup.dedup_lines(frame(spark, [" ".join(line) for line in lines]))
+    assert {r["doc_id"] for r in cut.where("n_removed_lines = 1").collect()} == want
+
+
 def test_secret_places(spark):
     # Credentials made up for the test.
     texts = ["é token: abcdef12 and PASSWORD='short' password: token: abcdef12", "AKIA" + "Q1" * 9, "0a" * 15, None, "",
