@@ -104,6 +104,19 @@ def test_distinct_intervals_are_not_grouped_again(stages):
     assert once.exceptAll(twice).isEmpty() and twice.exceptAll(once).isEmpty()
 
 
+@pytest.mark.parametrize("step", [exposure_neighbors])
+def test_drugs_of_one_patient_are_spread_over_tasks(spark, step):
+    day = F.to_date(F.lit("2020-01-01"))
+    rows = local_copy(spark.range(400).select(
+        F.lit(7).cast("long").alias("patient_id"), F.concat(F.lit("drug "), F.col("id") % 40).alias("upd_name"),
+        F.lit("code").alias("matched_value"), F.date_add(day, F.col("id").cast("int")).alias("startdate"),
+        F.date_add(day, F.col("id").cast("int") + 5).alias("enddate"), F.lit(30).alias("grace_period"),
+        F.lit("a").alias("category"), F.lit("b").alias("sub_category")))
+    cohort = spark.createDataFrame([(7,)], "patient_id long").withColumn("treatment_index", day)
+    found = step(cohort_ops.restrict_to_cohort(rows, cohort))
+    assert found.select(F.spark_partition_id()).distinct().count() > 3
+
+
 def test_record_scans_read_only_needed_columns(stages):
     plan = _plan(stages["exposures"])
     schemas = [line for line in plan.splitlines() if "rx_fills" in line]
