@@ -9,7 +9,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from regimenflow.operators import cohort as cohort_ops
-from regimenflow.operators.episodes import build_episodes, drug_intervals, episode_boundaries, exposure_neighbors
+from regimenflow.operators.episodes import (build_episodes, drug_intervals, episode_boundaries, exposure_neighbors,
+                                             number_episodes)
 from regimenflow.operators.lines import build_lines
 from regimenflow.operators.regimens import build_regimens
 from regimenflow.operators.setting import classify_setting
@@ -106,7 +107,8 @@ def test_distinct_intervals_are_not_grouped_again(stages):
 
 @pytest.mark.parametrize("step", [
     exposure_neighbors,
-    lambda rows: episode_boundaries(exposure_neighbors(rows))])
+    lambda rows: episode_boundaries(exposure_neighbors(rows)),
+    lambda rows: number_episodes(episode_boundaries(exposure_neighbors(rows)))])
 def test_drugs_of_one_patient_are_spread_over_tasks(spark, step):
     day = F.to_date(F.lit("2020-01-01"))
     rows = local_copy(spark.range(400).select(
