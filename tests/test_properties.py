@@ -13,6 +13,7 @@ from regimenflow.operators.episodes import (build_episodes, drug_intervals, epis
                                              number_episodes)
 from regimenflow.operators.lines import build_lines
 from regimenflow.operators.regimens import build_regimens
+from regimenflow.operators.reports import gap_distribution
 from regimenflow.operators.setting import classify_setting
 from regimenflow.plans.pipeline import Run, local_copy, run_pipeline
 from regimenflow.sources.tables import ParquetFolder
@@ -121,6 +122,12 @@ def test_drugs_of_one_patient_are_spread_over_tasks(spark, step):
     assert found.select(F.spark_partition_id()).distinct().count() > 3
 
 
+def test_gaps_are_found_drug_by_drug(stages):
+    rows = cohort_ops.restrict_to_cohort(local_copy(stages["exposures"]), local_copy(stages["valid"]))
+    dealt = [line for line in _plan(gap_distribution(rows)).splitlines() if "REPARTITION_BY_NUM" in line]
+    assert dealt and all("patient_id" in line and "upd_name" in line for line in dealt)
+
+
 def test_record_scans_read_only_needed_columns(stages):
     plan = _plan(stages["exposures"])
     schemas = [line for line in plan.splitlines() if "rx_fills" in line]
