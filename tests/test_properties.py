@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from regimenflow import jobs
 from regimenflow.operators import cohort as cohort_ops
+from regimenflow.operators import episodes
 from regimenflow.operators.episodes import (build_episodes, drug_intervals, episode_boundaries, exposure_neighbors,
                                              number_episodes)
 from regimenflow.operators.lines import build_lines
@@ -128,6 +131,13 @@ def test_gaps_are_found_drug_by_drug(stages):
     assert dealt and all("patient_id" in line and "upd_name" in line for line in dealt)
 
 
+@pytest.mark.parametrize("job", ["episode_boundaries"])
+def test_more_exposures_get_more_parts(spark, data_dir, monkeypatch, job):
+    monkeypatch.setattr(episodes, "PART_ROWS", 10)
+    dealt = re.findall(r"(\d+)\), REPARTITION_BY_NUM", _plan(getattr(jobs, job)(spark, os.path.join(data_dir, "sf0.001"))))
+    assert dealt and all(int(n) > 100 for n in dealt)
+
+
 def test_record_scans_read_only_needed_columns(stages):
     plan = _plan(stages["exposures"])
     schemas = [line for line in plan.splitlines() if "rx_fills" in line]
