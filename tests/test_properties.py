@@ -131,7 +131,7 @@ def test_gaps_are_found_drug_by_drug(stages):
     assert dealt and all("patient_id" in line and "upd_name" in line for line in dealt)
 
 
-@pytest.mark.parametrize("job", ["episode_boundaries", "number_episodes"])
+@pytest.mark.parametrize("job", ["episode_boundaries", "number_episodes", "gap_distribution"])
 def test_more_exposures_get_more_parts(spark, data_dir, monkeypatch, job):
     monkeypatch.setattr(episodes, "PART_ROWS", 10)
     dealt = re.findall(r"(\d+)\), REPARTITION_BY_NUM", _plan(getattr(jobs, job)(spark, os.path.join(data_dir, "sf0.001"))))
