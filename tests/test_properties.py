@@ -138,6 +138,15 @@ def test_more_exposures_get_more_parts(spark, data_dir, monkeypatch, job):
     assert dealt and all(int(n) > 100 for n in dealt)
 
 
+@pytest.mark.parametrize("start_at", ["sources", "exposures"])
+def test_runs_deal_more_exposures_into_more_parts(spark, data_dir, stages, monkeypatch, start_at):
+    monkeypatch.setattr(episodes, "PART_ROWS", 10)
+    run = Run.from_tables(ParquetFolder(spark, os.path.join(data_dir, "sf0.001")))
+    out = run_pipeline(run, start_at=start_at, saved=stages["exposures"], stop_after="episodes")
+    dealt = re.findall(r"(\d+)\), REPARTITION_BY_NUM", _plan(out["episodes"]))
+    assert dealt and all(int(n) > 100 for n in dealt)
+
+
 def test_record_scans_read_only_needed_columns(stages):
     plan = _plan(stages["exposures"])
     schemas = [line for line in plan.splitlines() if "rx_fills" in line]
