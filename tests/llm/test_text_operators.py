@@ -348,6 +348,21 @@ def test_block_bounds_lose_no_neighbour():
         assert np.allclose([s for s, _ in found], scores[scores > 0])
 
 
+def test_common_and_rare_terms_both_count():
+    import numpy as np
+    rng = np.random.default_rng(8)
+    counts = (rng.random((300, 3_000)) < np.where(np.arange(3_000) < 50, 0.3, 0.01)).astype(int)
+    doc, term = np.nonzero(counts)
+    index = toxicity.NearestExamples({}, np.ones(3_000), doc, term, counts[doc, term], np.arange(300), rng.random(300) < 0.3)
+    assert 0 < len(index.weights) < len(doc)  # some terms are in the matrix, some in the lists
+    dense = counts / np.linalg.norm(counts, axis=1, keepdims=True)
+    texts = [dict.fromkeys(np.flatnonzero(row).tolist(), 1) for row in counts]
+    for k, found in enumerate(index.all_nearest(texts)):
+        scores = np.sort(np.round(dense @ dense[k], 9))[::-1][:toxicity.NEIGHBOURS]
+        assert np.allclose([s for s, _ in found], scores[scores > 0])
+        assert found == index.nearest(texts[k]) and found[0][0] == 1
+
+
 def test_copy_of_a_toxic_example_is_toxic(spark):
     rng = random.Random(9)
     rows = [prose(rng, 40) for _ in range(60)] + ["a very special rant " + prose(rng, 20)]
