@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
 import os
+import random
 import re
 
 import pytest
@@ -147,6 +149,36 @@ def test_runs_deal_more_exposures_into_more_parts(spark, data_dir, stages, monke
     assert dealt and all(int(n) > 100 for n in dealt)
 
 
+@pytest.mark.parametrize("job", ["grace_period_sensitivity"])
+def test_drug_intervals_are_compared_once(spark, data_dir, monkeypatch, job):
+    calls, compare = [], episodes.exposure_neighbors
+    monkeypatch.setattr(episodes, "exposure_neighbors", lambda *args, **more: calls.append(1) or compare(*args, **more))
+    getattr(jobs, job)(spark, os.path.join(data_dir, "sf0.001"))
+    assert len(calls) == 1
+
+
+def test_courses_join_to_the_episodes_of_each_grace_period(spark):
+    rng = random.Random(4)
+    rows = []
+    for patient in range(40):
+        grace = rng.choice([0, 5, 21])
+        for _ in range(rng.randint(1, 30)):
+            start = datetime.date(2020, 1, 1) + datetime.timedelta(rng.randrange(400))
+            end = None if rng.random() < 0.05 else start + datetime.timedelta(rng.randrange(30))
+            rows.append((patient, "DRUG", "A", "B", start, end, grace))
+    intervals = spark.createDataFrame(rows, "patient_id long, upd_name string, category string, sub_category string, "
+                                            "startdate date, enddate date, grace_period int").distinct().localCheckpoint()
+    percents = (50, 100, 150, 200)
+    courses = episodes.shortest_courses(intervals, percents)
+    counts = set()
+    for percent in percents:
+        scaled = intervals.withColumn("grace_period", episodes.scaled_grace(percent))
+        want = sorted(map(repr, episodes.interval_spans(scaled, distinct=True).collect()))
+        assert sorted(map(repr, episodes.join_courses(courses, percent).collect())) == want
+        counts.add(len(want))
+    assert len(counts) == len(percents)
+
+
 def test_record_scans_read_only_needed_columns(stages):
     plan = _plan(stages["exposures"])
     schemas = [line for line in plan.splitlines() if "rx_fills" in line]
