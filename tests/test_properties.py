@@ -149,7 +149,7 @@ def test_runs_deal_more_exposures_into_more_parts(spark, data_dir, stages, monke
     assert dealt and all(int(n) > 100 for n in dealt)
 
 
-@pytest.mark.parametrize("job", ["grace_period_sensitivity"])
+@pytest.mark.parametrize("job", ["grace_period_sensitivity", "cohort_attrition"])
 def test_drug_intervals_are_compared_once(spark, data_dir, monkeypatch, job):
     calls, compare = [], episodes.exposure_neighbors
     monkeypatch.setattr(episodes, "exposure_neighbors", lambda *args, **more: calls.append(1) or compare(*args, **more))
