@@ -20,7 +20,9 @@ from regimenflow.operators.lines import build_lines
 from regimenflow.operators.regimens import build_regimens
 from regimenflow.operators.reports import gap_distribution
 from regimenflow.operators.setting import classify_setting
+from regimenflow.plans import pipeline
 from regimenflow.plans.pipeline import Run, local_copy, run_pipeline
+from regimenflow.sources.stages import StageStore
 from regimenflow.sources.tables import ParquetFolder
 
 
@@ -179,6 +181,16 @@ def test_courses_join_to_the_episodes_of_each_grace_period(spark):
     assert len(counts) == len(percents)
 
 
+def test_more_records_get_more_parts(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(pipeline, "PART_RECORDS", 50)
+    plans, write = [], StageStore.write
+    monkeypatch.setattr(StageStore, "write", lambda self, df, *names: plans.append((names[0], _plan(df))) or write(self, df, *names))
+    run = Run.from_tables(ParquetFolder(spark, os.path.join(data_dir, "sf0.001")))
+    run_pipeline(run, StageStore(spark, str(tmp_path)), stop_after="exposures")
+    dealt = re.findall(r"(\d+)\), REPARTITION_BY_NUM", dict(plans)["matched_records"])
+    assert dealt and all(int(n) > 100 for n in dealt)
+
+
 def test_record_scans_read_only_needed_columns(stages):
     plan = _plan(stages["exposures"])
     schemas = [line for line in plan.splitlines() if "rx_fills" in line]
