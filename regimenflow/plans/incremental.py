@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..columns import EXPOSURE_COLUMNS, EXPOSURES_SCHEMA, PATIENT
+from ..operators.lines import build_lines
+from ..operators.regimens import build_regimens
 from ..sources.stages import new_run_id
 from .pipeline import Run, run_pipeline
 
@@ -81,17 +83,21 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, cols) -> F.Column:
 
 
 def merge_exposures(spark: SparkSession, path: str, new_exposures: DataFrame,
-                    load_id: str) -> DataFrame:
+                    load_id: str, distinct: bool = False) -> DataFrame:
     """Merge exposures into the table at ``path``; return the patients that gained rows.
 
-    Only rows absent from the table are appended.
+    Only rows absent from the table are appended. ``distinct`` tells that ``new_exposures``
+    are distinct and persisted already; they are read several times.
     """
-    incoming = new_exposures.select(*EXPOSURE_COLUMNS).distinct().persist()
+    incoming = new_exposures.select(*EXPOSURE_COLUMNS)
+    if not distinct:
+        incoming = incoming.distinct().persist()
     existing = exposures_of(spark, path, incoming)
     fresh = incoming.join(existing, _null_safe_keys(incoming, existing, EXPOSURE_COLUMNS),
                           "left_anti")
     append_exposures(fresh, path, load_id)
-    incoming.unpersist()
+    if not distinct:
+        incoming.unpersist()
     gained = read_loads(spark, path).where(F.col(LOAD) == load_id).select(PATIENT).distinct()
     append_load(gained, path + "_changes", load_id)
     return gained
@@ -116,15 +122,18 @@ def refresh_lines(run: Run, path: str, patients: DataFrame, load_id: str,
 
     With ``exposures``, the path of a merged exposures table, only these patients'
     buckets of it are read in place of the record tables. ``patients`` is read
-    several times, so give a saved table.
+    several times, so give a saved table. The episodes are persisted until the lines are
+    written, since regimens take first their dates and then their drugs from them.
     """
     touched = patients.select(PATIENT).distinct()
     if exposures is None:
-        redone = run_pipeline(replace(run, only=touched), stop_after="lines")
+        begun = run_pipeline(replace(run, only=touched), stop_after="episodes")
     else:
-        redone = run_pipeline(run, start_at="exposures", stop_after="lines",
-                              saved=exposures_of(patients.sparkSession, exposures, touched))
-    replace_patients(path, redone["lines"], touched, load_id)
+        begun = run_pipeline(run, start_at="exposures", stop_after="episodes",
+                             saved=exposures_of(patients.sparkSession, exposures, touched))
+    episodes = begun["episodes"].drop("episode_num").persist()  # regimens don't need the number
+    replace_patients(path, build_lines(build_regimens(episodes), run.valid_cohort()), touched, load_id)
+    episodes.unpersist()
 
 
 def current_rows(spark: SparkSession, path: str) -> DataFrame:

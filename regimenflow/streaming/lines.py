@@ -34,7 +34,7 @@ def refresh_from_records(run: Run, records: DataFrame, exposures: str, lines: st
     found = exposures_from_matches(reduce(DataFrame.unionByName, [
         match_source(records.where(F.col("source") == i).drop("source"), run.rules(), spec, run.aliases, run.similar)
         for i, spec in enumerate(run.sources)])).persist()
-    incremental.merge_exposures(records.sparkSession, exposures, found, load_id)
+    incremental.merge_exposures(records.sparkSession, exposures, found, load_id, distinct=True)
     incremental.refresh_lines(run, lines, found.select(PATIENT), load_id, exposures)
     found.unpersist()
     records.unpersist()

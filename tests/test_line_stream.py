@@ -108,6 +108,35 @@ def test_failure_between_exposures_and_lines(setup, monkeypatch):
     assert current() == expected
 
 
+def test_lines_of_a_batch_compute_episodes_once(setup, monkeypatch):
+    deliver, stream, current, expected = setup
+    for i in range(3):
+        deliver(i)
+    real, inputs = incremental.replace_patients, []
+
+    def replace(path, rows, *args):
+        leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        inputs.append(sorted(leaves.apply(i).nodeName() for i in range(leaves.size())))
+        real(path, rows, *args)
+
+    monkeypatch.setattr(incremental, "replace_patients", replace)
+    stream()
+    assert current() == expected
+    # The persisted episodes, for their dates and for their drugs, and the cohort.
+    assert inputs == [["InMemoryRelation", "InMemoryRelation", "LogicalRDD"]] * 3
+
+
+@pytest.mark.parametrize("distinct", [False, True])
+def test_merge_of_null_and_repeated_exposures(spark, tmp_path, distinct):
+    path = str(tmp_path / "exposures")
+    incremental.create_exposures(spark, path)
+    rows = exposures(spark, [(1, "A", 0, None, 5), (1, "A", 0, 9, 5), (2, "B", 3, 9, 5)])
+    rows = rows.persist() if distinct else rows.unionByName(rows)
+    for load in ("first", "again"):
+        incremental.merge_exposures(spark, path, rows, load, distinct=distinct)
+    assert incremental.read_exposures(spark, path).count() == 3
+
+
 def test_merge_reads_only_touched_buckets(spark, tmp_path):
     path = str(tmp_path / "exposures")
     incremental.create_exposures(spark, path)
