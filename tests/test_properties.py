@@ -237,3 +237,10 @@ def test_settings_error_stops_the_run_before_any_write(spark, data_dir, tmp_path
     with pytest.raises(SettingsError):
         run_pipeline(run, StageStore(spark, str(root)))
     assert not root.exists()
+
+
+def test_repeated_matches_are_dropped_once_on_the_way_to_lines(spark, data_dir):
+    run = Run.from_tables(ParquetFolder(spark, os.path.join(data_dir, "sf0.001")))
+    out = run_pipeline(run, stop_after="episodes")
+    assert out["exposures"].count() == out["exposures"].distinct().count()
+    assert "matched_value" not in _plan(out["episodes"])
