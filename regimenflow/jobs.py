overlapping_episodes: save the spans and pair only those near each other

Symptom: Finding overlaps computed all episode spans three times, and spread every span over monthly bins twice.
Evidence: On 620,000 records three stages each sorted the same 381,992 drug intervals; 36,856 spans became 221,917 rows on either side of the join, for 212 spans with a partner.
Fix: The spans are saved before they are compared. A span that ends before the next starts, and starts after all earlier ones end, has no partner; only the others go into the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1782 -> 1079 s, shuffle 6.44 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 0.88 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 7650 -> 4426 s, shuffle 39.00 -> 20.22 GB, spill 0.00 -> 0.00 GB, read 7.43 -> 5.46 GB, longest task 32 -> 17 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1474 -> 958 s, shuffle 5.07 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.78 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 338 -> 336 MB.

@@ -231,7 +231,7 @@ def episode_spans(spark, folder):
 
 def overlapping_episodes(spark, folder):
     """Episode spans with the spans of the same drug they overlap or touch."""
-    return episodes.overlapping_episodes(_spans(_run(spark, folder)))
+    return episodes.overlapping_episodes(_store(spark).save(_spans(_run(spark, folder)), "episode_spans", folder))
 
 
 def drop_overlapped_episodes(spark, folder):

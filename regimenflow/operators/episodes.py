@@ -206,13 +206,19 @@ def overlapping_episodes(spans: DataFrame) -> DataFrame:
 
     Overlap is closed: each starts on or before the other's end. A span with
     a null end overlaps nothing and gets one row with null partner columns,
-    as does any span without partners. Candidates are paired through a
-    self-join on the drug key and a monthly bin of the span's days, so the
-    work follows the number of overlapping pairs rather than all pairs.
+    as does any span without partners. Most spans stand apart from those before
+    and after them. The others are paired through a self-join on the drug key
+    and a monthly bin of the span's days, so the work follows the number of
+    overlapping pairs rather than all pairs. ``spans`` is read several times, so give a saved table.
     """
     width = 31
     from ..functions.joins import day_bin
-    s = spans.select(*_SPAN_KEY, "episode_num", "episode_start_date", "episode_end_date")
+    latest_before = F.max("episode_end_date").over(_span_rank().rowsBetween(*_ANY_BEFORE))
+    next_start = F.lead("episode_start_date").over(_span_rank())
+    near = F.coalesce(latest_before >= F.col("episode_start_date"), F.lit(False)) | F.coalesce(
+        next_start <= F.col("episode_end_date"), F.lit(False))
+    marked = spans.select(*_SPAN_KEY, "episode_num", "episode_start_date", "episode_end_date", near.alias("_near"))
+    apart, s = marked.where(~F.col("_near")).drop("_near"), marked.where("_near").drop("_near")
     closed = s.where(F.col("episode_end_date").isNotNull())
     binned = closed.select(
         "*", F.explode(F.sequence(day_bin(F.col("episode_start_date"), width),
@@ -237,6 +243,6 @@ def overlapping_episodes(spans: DataFrame) -> DataFrame:
     partner_cols = ["partner_num", "partner_start_date", "partner_end_date"]
     lonely = s.join(pairs.select(*_SPAN_KEY, "episode_num").distinct(),
                     [*_SPAN_KEY, "episode_num"], "left_anti")
-    lonely = lonely.select("*", *[F.lit(None).cast(t).alias(c) for c, t in
+    lonely = apart.unionByName(lonely).select("*", *[F.lit(None).cast(t).alias(c) for c, t in
                                   zip(partner_cols, ["bigint", "date", "date"])])
     return pairs.unionByName(lonely)

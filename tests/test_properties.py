@@ -239,6 +239,30 @@ def test_settings_error_stops_the_run_before_any_write(spark, data_dir, tmp_path
     assert not root.exists()
 
 
+def test_overlapping_spans_are_saved_and_paired_sparsely(spark, data_dir):
+    found = jobs.overlapping_episodes(spark, os.path.join(data_dir, "sf0.001"))
+    assert "lag(" not in _plan(found)  # drug intervals are compared before, once
+
+
+def test_overlapping_spans_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(7)
+    rows = []
+    for patient in [None, *range(30)]:
+        for number in range(1, rng.randint(2, 12)):
+            start = datetime.date(2020, 1, 1) + datetime.timedelta(rng.randrange(700))
+            end = None if rng.random() < 0.1 else start + datetime.timedelta(rng.choice([0, 5, 40, 200]))
+            rows.append((patient, "DRUG", "A", "B", number, start, end))
+    want = []
+    for a in rows:
+        met = [b[4:] for b in rows if a[0] is not None and a[:4] == b[:4] and a[4] != b[4] and a[6] and b[6]
+               and a[5] <= b[6] and b[5] <= a[6]]
+        want += [a + b for b in met or [(None, None, None)]]
+    assert 100 < len([r for r in want if r[7]]) and 30 < len([r for r in want if not r[7]])
+    spans = spark.createDataFrame(rows, "patient_id long, upd_name string, category string, sub_category string, "
+                                        "episode_num long, episode_start_date date, episode_end_date date")
+    assert sorted(map(repr, map(tuple, episodes.overlapping_episodes(spans).collect()))) == sorted(map(repr, want))
+
+
 def test_repeated_matches_are_dropped_once_on_the_way_to_lines(spark, data_dir):
     run = Run.from_tables(ParquetFolder(spark, os.path.join(data_dir, "sf0.001")))
     out = run_pipeline(run, stop_after="episodes")
